@@ -83,7 +83,7 @@ def purchase_revenue(
 
 def price_log(price: str | Column = "price") -> Column:
     """Natural log of price + 1."""
-    return F.log1p(_col(price))
+    return F.ln(_col(price) + F.lit(1.0))
 
 
 def to_cents(amount: str | Column) -> Column:
@@ -101,6 +101,11 @@ def sum_money(amount: str | Column) -> Column:
     return cents_to_money(F.sum(to_cents(amount)))
 
 
+def mean_money(amount: str | Column) -> Column:
+    """Mean of two-decimal amounts: exact cent sum over 100 x count, one rounding."""
+    return F.sum(to_cents(amount)).cast("double") / (F.count(_col(amount)) * F.lit(100.0))
+
+
 def round_half_up_ratio(numerator: Column, denominator: Column) -> Column:
     """round(numerator / denominator) half away from zero, in integers.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (
     cents_to_money,
+    mean_money,
     mean_money_rounded,
     percent_rounded,
     purchase_revenue,
@@ -69,7 +70,7 @@ def hourly_event_profile(silver: DataFrame) -> DataFrame:
             F.count_if(F.col("event_type") == F.lit("purchase"))
             .cast("bigint")
             .alias("purchases"),
-            F.avg("price").alias("avg_price"),
+            mean_money("price").alias("avg_price"),
         )
     )
 

@@ -241,3 +241,78 @@ def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
     s.replace(merge_into_silver(s.read(table), new_rows), table)
     s.append(lines.select("file_name").distinct(), files_log)
     return s.read(table).select(*EVENT_COLUMNS)
+
+
+# -- reference SQL (DuckDB) stating what the history jobs return -----------------------
+_EVENT_COLS_SQL = (
+    "event_time, event_type, product_id, category_id, category_code, brand, price, "
+    "user_id, user_session"
+)
+_KEY_EQ = "t.user_id = s.user_id AND t.event_time = s.event_time AND t.product_id = s.product_id"
+_UPDATED_COLS_SQL = ", ".join(
+    f"CASE WHEN s.user_id IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}"
+    for c in EVENT_COLUMNS
+)
+
+LOAD_HISTORY_SQL = """
+SELECT load_version, min(loaded_at) AS loaded_at, min(load_mode) AS load_mode,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM event_loads GROUP BY load_version ORDER BY load_version DESC"""
+
+AS_OF_LATEST_VERSION_SQL = """
+WITH v AS (SELECT max(load_version) AS v FROM event_loads),
+o AS (SELECT max(load_version) AS o FROM event_loads
+      WHERE load_mode = 'overwrite' AND load_version <= (SELECT v FROM v)),
+w AS (SELECT * FROM event_loads
+      WHERE load_version BETWEEN (SELECT o FROM o) AND (SELECT v FROM v)),
+up AS (SELECT user_id, event_time, product_id, max(load_version) AS sup FROM w
+       WHERE load_mode = 'upsert' AND load_version > (SELECT o FROM o)
+         AND user_id IS NOT NULL AND event_time IS NOT NULL AND product_id IS NOT NULL
+       GROUP BY ALL)
+SELECT w.event_time, w.event_type, w.product_id, w.category_code, w.brand, w.price, w.user_id
+FROM w LEFT JOIN up
+  ON w.user_id = up.user_id AND w.event_time = up.event_time AND w.product_id = up.product_id
+WHERE up.sup IS NULL OR up.sup <= w.load_version"""
+
+APPEND_CHECKED_SQL = "SELECT * FROM clickstream UNION ALL SELECT * FROM clickstream"
+
+APPEND_DEDUPLICATED_SQL = f"""
+SELECT * FROM clickstream UNION ALL SELECT * FROM clickstream
+UNION ALL
+SELECT {_EVENT_COLS_SQL} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_id, event_time, product_id
+    ORDER BY event_type ASC NULLS LAST, price ASC NULLS LAST, category_id ASC NULLS LAST,
+             category_code ASC NULLS LAST, brand ASC NULLS LAST,
+             user_session ASC NULLS LAST) AS rn
+  FROM clickstream) WHERE rn = 1"""
+
+MERGE_FIRST_UPDATE_BATCH_SQL = f"""
+WITH s AS (
+  SELECT {_EVENT_COLS_SQL} FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY user_id, event_time, product_id ORDER BY update_id DESC) AS rn
+    FROM event_updates WHERE batch_id = 1) WHERE rn = 1)
+SELECT {_UPDATED_COLS_SQL} FROM clickstream t LEFT JOIN s ON {_KEY_EQ}
+UNION ALL
+SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM clickstream t WHERE {_KEY_EQ})"""
+
+ALL_UPDATE_BATCHES_SQL = f"""
+WITH red AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY batch_id, user_id, event_time, product_id ORDER BY update_id DESC) AS rn
+    FROM event_updates) WHERE rn = 1),
+s AS (
+  SELECT {_EVENT_COLS_SQL} FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY user_id, event_time, product_id ORDER BY batch_id DESC) AS rn2
+    FROM red
+    WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND product_id IS NOT NULL)
+  WHERE rn2 = 1)
+SELECT {_UPDATED_COLS_SQL} FROM clickstream t LEFT JOIN s ON {_KEY_EQ}
+UNION ALL
+SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM clickstream t WHERE {_KEY_EQ})
+UNION ALL
+SELECT {_EVENT_COLS_SQL} FROM red
+WHERE user_id IS NULL OR event_time IS NULL OR product_id IS NULL"""

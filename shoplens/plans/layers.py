@@ -18,7 +18,7 @@ from shoplens.operators.reports import (
     revenue_moving_average,
     top_products,
 )
-from shoplens.plans.common import store
+from shoplens.plans.common import GOLD_CTE, SILVER_CTE, store
 from shoplens.schema import EVENT_COLUMNS
 from shoplens.sources.sinks import publish_table, table_row_counts
 from shoplens.sources.tables import read_clickstream, read_source, table_path
@@ -295,3 +295,52 @@ def parse_event_files(spark: SparkSession, root: str) -> DataFrame:
         "event_files_quarantine",
     )
     return parsed
+
+
+# -- reference SQL (DuckDB) stating what the layer jobs return -------------------------
+
+BUILD_SILVER_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver"
+
+BUILD_GOLD_DAILY_SALES_SQL = f"WITH {GOLD_CTE} SELECT * FROM gold"
+
+REVENUE_VIEW_SQL = f"WITH {GOLD_CTE} SELECT * FROM gold WHERE total_revenue > 1000"
+
+PARTITIONED_SILVER_SQL = f"""
+WITH {SILVER_CTE}
+SELECT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date FROM silver"""
+
+SILVER_REJECTS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN user_id IS NULL THEN 'null_user'
+                 WHEN product_id IS NULL THEN 'null_product'
+                 WHEN price IS NULL OR NOT price > 0 THEN 'bad_price' END AS reason
+  FROM clickstream),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_id, event_time, product_id
+    ORDER BY event_type ASC NULLS LAST, price ASC NULLS LAST, category_id ASC NULLS LAST,
+             category_code ASC NULLS LAST, brand ASC NULLS LAST,
+             user_session ASC NULLS LAST) AS rn
+  FROM r WHERE reason IS NULL)
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session, reason
+FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session, 'repeated_key' AS reason
+FROM ranked WHERE rn > 1"""
+
+REFRESH_LAYERS_SQL = f"""
+WITH {GOLD_CTE}
+SELECT 'bronze' AS layer, CAST(count(*) AS BIGINT) AS row_count FROM clickstream
+UNION ALL SELECT 'silver', CAST(count(*) AS BIGINT) FROM silver
+UNION ALL SELECT 'gold', CAST(count(*) AS BIGINT) FROM gold"""
+
+REGISTER_LAYER_TABLES_SQL = f"""
+WITH {GOLD_CTE}
+SELECT 'bronze' AS namespace, 'events' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM clickstream
+UNION ALL SELECT 'silver', 'events', CAST(count(*) AS BIGINT) FROM silver
+UNION ALL SELECT 'gold', 'daily_sales', CAST(count(*) AS BIGINT) FROM gold"""
+
+CONVERT_EVENTS_TO_TABLE_SQL = "SELECT * FROM clickstream"

@@ -16,7 +16,13 @@ from shoplens.operators.features import (
     with_time_since_first_event,
 )
 from shoplens.operators.joins import events_with_products, product_dimension as _product_dimension
-from shoplens.plans.common import gold_from_source, silver_from_source
+from shoplens.plans.common import (
+    DAILY_REVENUE_CTE,
+    GOLD_CTE,
+    SILVER_CTE,
+    gold_from_source,
+    silver_from_source,
+)
 from shoplens.schema import EVENT_KEY
 from shoplens.sources.tables import read_clickstream
 
@@ -173,3 +179,164 @@ def revenue_moving_average(spark: SparkSession, root: str) -> DataFrame:
 def revenue_training_set(spark: SparkSession, root: str) -> DataFrame:
     """total_events and total_revenue of complete gold rows."""
     return _revenue_training_set(gold_from_source(spark, root))
+
+
+# -- reference SQL (DuckDB) stating what each report returns -------------------------
+
+EVENTS_BY_TYPE_SQL = """
+SELECT event_type, CAST(count(*) AS BIGINT) AS count FROM clickstream GROUP BY event_type"""
+
+EVENT_COUNT_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(*) FILTER (WHERE price > 100) AS BIGINT) AS events_above_bound
+FROM clickstream"""
+
+TOP_BRANDS_SQL = """
+SELECT brand, CAST(count(*) AS BIGINT) AS count FROM clickstream
+GROUP BY brand ORDER BY count DESC, brand ASC NULLS FIRST LIMIT 5"""
+
+PRODUCT_DIMENSION_SQL = "SELECT DISTINCT product_id, brand FROM clickstream"
+
+EVENTS_WITH_PRODUCTS_INNER_SQL = """
+SELECT c.*, d.brand AS product_brand
+FROM clickstream c JOIN (SELECT DISTINCT product_id, brand FROM clickstream) d
+  ON c.product_id = d.product_id"""
+
+EVENTS_WITH_PRODUCTS_LEFT_SQL = """
+SELECT c.*, d.brand AS product_brand
+FROM clickstream c LEFT JOIN (SELECT DISTINCT product_id, brand FROM clickstream) d
+  ON c.product_id = d.product_id"""
+
+PURCHASE_REVENUE_SQL = """
+SELECT *, CASE WHEN event_type = 'purchase' THEN price ELSE 0.0 END AS revenue
+FROM clickstream"""
+
+DEDUPE_EVENTS_SQL = """
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_id, event_time, product_id
+    ORDER BY event_type ASC NULLS LAST, price ASC NULLS LAST, category_id ASC NULLS LAST,
+             category_code ASC NULLS LAST, brand ASC NULLS LAST,
+             user_session ASC NULLS LAST) AS rn
+  FROM clickstream)
+WHERE rn = 1"""
+
+DROP_INCOMPLETE_EVENTS_SQL = """
+SELECT * FROM clickstream
+WHERE event_time IS NOT NULL AND event_type IS NOT NULL AND product_id IS NOT NULL
+  AND category_id IS NOT NULL AND category_code IS NOT NULL AND brand IS NOT NULL
+  AND price IS NOT NULL AND NOT isnan(price) AND user_id IS NOT NULL
+  AND user_session IS NOT NULL"""
+
+RUNNING_REVENUE_SQL = """
+SELECT event_time, brand, price,
+       CAST(sum(CAST(round(price * 100) AS BIGINT)) OVER (
+         PARTITION BY brand ORDER BY event_time ASC NULLS FIRST
+         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / 100.0
+         AS running_revenue
+FROM clickstream WHERE event_type = 'purchase'"""
+
+PURCHASE_EVENTS_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver WHERE event_type = 'purchase'"
+
+USER_LOOKUP_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver WHERE user_id = 400000001"
+
+CONVERSION_FUNNEL_SQL = f"""
+WITH {SILVER_CTE},
+f AS (
+  SELECT category_code,
+         CAST(count(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS views,
+         CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases
+  FROM silver GROUP BY category_code)
+SELECT category_code, views, purchases,
+       CASE WHEN views = 0 THEN NULL
+            ELSE CAST((2 * 10000 * purchases + views) // (2 * views) AS DOUBLE) / 100.0
+       END AS conversion_rate
+FROM f ORDER BY conversion_rate DESC NULLS LAST, category_code ASC NULLS FIRST"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH {SILVER_CTE}
+SELECT product_id, brand,
+       CAST(sum(CAST(round(price * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS revenue
+FROM silver WHERE event_type = 'purchase'
+GROUP BY product_id, brand
+ORDER BY revenue DESC, product_id ASC NULLS FIRST, brand ASC NULLS FIRST LIMIT 10"""
+
+CUSTOMER_METRICS_SQL = f"""
+WITH {SILVER_CTE}
+SELECT user_id, CAST(count(*) AS BIGINT) AS purchase_count,
+       CAST(sum(CAST(round(price * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS total_spent
+FROM silver WHERE event_type = 'purchase' GROUP BY user_id"""
+
+CUSTOMER_TIERS_SQL = f"""
+WITH {SILVER_CTE},
+m AS (
+  SELECT user_id, count(*) AS n, sum(CAST(round(price * 100) AS BIGINT)) AS cents
+  FROM silver WHERE event_type = 'purchase' GROUP BY user_id),
+t AS (
+  SELECT CASE WHEN n >= 10 THEN 'VIP' WHEN n >= 5 THEN 'Loyal' ELSE 'Regular' END AS tier,
+         cents FROM m)
+SELECT tier AS customer_tier, CAST(count(*) AS BIGINT) AS customers,
+       CAST((2 * sum(cents) + count(*)) // (2 * count(*)) AS DOUBLE) / 100.0
+         AS avg_lifetime_value
+FROM t GROUP BY tier ORDER BY avg_lifetime_value DESC, customer_tier"""
+
+HOURLY_EVENT_PROFILE_SQL = f"""
+WITH {SILVER_CTE}
+SELECT CAST(dayofweek(event_time AT TIME ZONE 'UTC') + 1 AS INTEGER) AS day_of_week,
+       CAST(hour(event_time AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(sum(CAST(round(price * 100) AS BIGINT)) AS DOUBLE) / (count(price) * 100.0)
+         AS avg_price
+FROM silver WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+WEEKEND_COUNTS_SQL = f"""
+WITH {SILVER_CTE}
+SELECT dayofweek(event_time AT TIME ZONE 'UTC') IN (0, 6) AS is_weekend, event_type,
+       CAST(count(*) AS BIGINT) AS count
+FROM silver GROUP BY ALL"""
+
+TIME_SINCE_FIRST_EVENT_SQL = f"""
+WITH {SILVER_CTE},
+s AS (SELECT *, CAST(floor(epoch_us(event_time) / 1000000.0) AS BIGINT) AS secs FROM silver)
+SELECT user_id, event_time, product_id,
+       secs - min(secs) OVER (PARTITION BY user_id) AS time_since_first_view
+FROM s"""
+
+EVENT_FEATURES_SQL = f"""
+WITH {SILVER_CTE},
+s AS (SELECT *, CAST(floor(epoch_us(event_time) / 1000000.0) AS BIGINT) AS secs FROM silver)
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session,
+       CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END AS is_purchase,
+       CAST(hour(event_time AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       CAST(dayofweek(event_time AT TIME ZONE 'UTC') + 1 AS INTEGER) AS day_of_week,
+       dayofweek(event_time AT TIME ZONE 'UTC') IN (0, 6) AS is_weekend,
+       ln(price + 1) AS price_log,
+       secs - min(secs) OVER (PARTITION BY user_id) AS time_since_first_view
+FROM s"""
+
+PRICE_TRAINING_SET_SQL = f"""
+WITH {SILVER_CTE}
+SELECT price, CAST(hour(event_time AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       CAST(dayofweek(event_time AT TIME ZONE 'UTC') + 1 AS INTEGER) AS day_of_week
+FROM silver WHERE price IS NOT NULL AND event_time IS NOT NULL"""
+
+REVENUE_TRAINING_SET_SQL = f"""
+WITH {GOLD_CTE}
+SELECT total_events, total_revenue FROM gold
+WHERE total_events IS NOT NULL AND total_revenue IS NOT NULL"""
+
+DAILY_REVENUE_SQL = f"WITH {DAILY_REVENUE_CTE} SELECT event_date, revenue FROM daily"
+
+REVENUE_MOVING_AVERAGE_SQL = f"""
+WITH {DAILY_REVENUE_CTE},
+w AS (
+  SELECT event_date, revenue,
+         sum(CAST(round(revenue * 100) AS BIGINT)) OVER x AS s, count(revenue) OVER x AS n
+  FROM daily
+  WINDOW x AS (ORDER BY event_date ASC NULLS FIRST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT event_date, revenue, CAST((2 * s + n) // (2 * n) AS DOUBLE) / 100.0 AS revenue_7_day_ma
+FROM w ORDER BY event_date ASC NULLS FIRST"""
