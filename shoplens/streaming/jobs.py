@@ -35,7 +35,7 @@ from shoplens.schema import (
     EVENT_SCHEMA,
     EVENT_UPDATES_SCHEMA,
 )
-from shoplens.session import checkpoint_path, output_path
+from shoplens.session import checkpoint_path, output_path, output_root
 from shoplens.sources.csv_lines import parse_event_lines
 from shoplens.sources.tables import read_clickstream
 from shoplens.streaming.batched import BatchedTable
@@ -81,8 +81,15 @@ def run_available(
     handle: Callable[[DataFrame, int], None],
     stop_after_batch: int | None = None,
 ) -> None:
-    """Process everything available now through ``handle``, with saved progress."""
+    """Process everything available now through ``handle``, with saved progress.
+
+    The progress folder is keyed by the source folder and by the output root:
+    progress only describes the outputs written next to it, so a job pointed
+    at a new output location starts from the beginning instead of skipping
+    input whose results are not there.
+    """
     spark = stream.sparkSession
+    progress = checkpoint_path(spark, scoped_name(name, f"{root}|{output_root(spark)}"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch, batch_id)
@@ -91,7 +98,7 @@ def run_available(
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint_path(spark, scoped_name(name, root)))
+        .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .start()
     )
