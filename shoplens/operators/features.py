@@ -31,13 +31,17 @@ def first_event_seconds(silver: DataFrame) -> DataFrame:
     )
 
 
-def with_time_since_first_event(silver: DataFrame) -> DataFrame:
+def with_time_since_first_event(silver: DataFrame, first_from: DataFrame | None = None) -> DataFrame:
     """Add ``time_since_first_view``: seconds from the user's first event.
 
     The per-user minimum joins back on ``user_id``; adaptive execution
     broadcasts it when small and splits skewed user partitions otherwise.
+    ``first_from`` may supply the rows to take the minima from: silver keeps
+    one row per (user, time, product) key, so the rows passing silver's filter
+    have the same per-user minimum, without a second deduplication shuffle.
     """
-    firsts = first_event_seconds(silver).withColumnRenamed("user_id", "_first_user")
+    basis = silver if first_from is None else first_from
+    firsts = first_event_seconds(basis).withColumnRenamed("user_id", "_first_user")
     joined = silver.join(
         firsts, on=silver["user_id"].eqNullSafe(firsts["_first_user"]), how="left"
     )
@@ -48,9 +52,9 @@ def with_time_since_first_event(silver: DataFrame) -> DataFrame:
     return joined.select(*silver.columns, seconds.alias("time_since_first_view"))
 
 
-def event_features(silver: DataFrame) -> DataFrame:
+def event_features(silver: DataFrame, first_from: DataFrame | None = None) -> DataFrame:
     """Purchase flag, UTC hour and weekday, weekend flag, log price, elapsed time."""
-    with_elapsed = with_time_since_first_event(silver)
+    with_elapsed = with_time_since_first_event(silver, first_from)
     return with_elapsed.select(
         *silver.columns,
         purchase_flag("event_type").alias("is_purchase"),

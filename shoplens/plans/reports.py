@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import reports, stats
-from shoplens.operators.cleaning import dedupe_by_key, drop_incomplete
+from shoplens.operators.cleaning import dedupe_by_key, drop_incomplete, silver_filter
 from shoplens.operators.features import (
     event_features as _event_features,
     price_training_set as _price_training_set,
@@ -148,16 +148,23 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_quantiles(silver_from_source(spark, root), "category_code", "price")
 
 
+def _silver_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows passing silver's filter: same per-user time range as silver."""
+    raw = read_clickstream(spark, root)
+    return raw.filter(silver_filter(raw))
+
+
 def event_features(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows with the model features added."""
-    return _event_features(silver_from_source(spark, root))
+    return _event_features(silver_from_source(spark, root), _silver_candidates(spark, root))
 
 
 def time_since_first_event(spark: SparkSession, root: str) -> DataFrame:
     """Seconds since each user's first silver event, per silver row."""
-    return with_time_since_first_event(silver_from_source(spark, root)).select(
-        "user_id", "event_time", "product_id", "time_since_first_view"
+    elapsed = with_time_since_first_event(
+        silver_from_source(spark, root), _silver_candidates(spark, root)
     )
+    return elapsed.select("user_id", "event_time", "product_id", "time_since_first_view")
 
 
 def price_training_set(spark: SparkSession, root: str) -> DataFrame:
