@@ -23,7 +23,7 @@ HASH_BITS = 20
 #: Labelled documents that the classifier learns from at most, taken by a hash of their id.
 MAX_TRAINING_ROWS = 20_000
 #: N-grams that the classifier weighs, and the documents each must occur in.
-MAX_FEATURES, MIN_DOCUMENTS = 4096, 5
+MAX_FEATURES, MIN_DOCUMENTS = 1024, 5
 THRESHOLD = 0.7
 BATCH_CHARS = 1 << 20
 PRIME, MIX = np.uint32(0x01000193), np.uint32(0x9E3779B1)
@@ -94,9 +94,11 @@ def log_count_ratios(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     )
     ratio = rate("toxic", 1) - rate("clean", 0)
     held = F.col("clean") + F.col("toxic")
+    expected = held * (sizes.get(1, 0) / max(1, sum(sizes.values())))
+    surprise = F.abs(F.col("toxic") - expected) / F.sqrt(expected + 1)
     best = (
-        totals.where(held >= MIN_DOCUMENTS).select("gram", ratio.alias("ratio"), (F.abs(ratio) * F.sqrt(held)).alias("weight"))
-        .orderBy(F.desc("weight"), "gram").limit(MAX_FEATURES).orderBy("gram").collect()
+        totals.where(held >= MIN_DOCUMENTS).select("gram", ratio.alias("ratio"), surprise.alias("surprise"))
+        .orderBy(F.desc("surprise"), "gram").limit(MAX_FEATURES).orderBy("gram").collect()
     )
     return np.array([r["gram"] for r in best], int), np.array([r["ratio"] for r in best], float)
 
@@ -189,5 +191,4 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that the classifier takes for toxic."""
-    scored = with_toxicity(docs.select("*", F.lit(None).alias("_")).drop("_"), labels)
-    return scored.where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    return with_toxicity(docs, labels).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
