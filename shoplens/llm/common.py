@@ -31,8 +31,11 @@ def whole_text(column: str = "text") -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case the letters A-Z and nothing else."""
-    return F.translate(text, UPPER, LOWER)
+    """Lower-case the letters A-Z and nothing else.
+
+    Plain ASCII text, which has as many bytes as characters, takes a faster way.
+    """
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
 def id_checksum(id_col: str = "doc_id") -> Column:

@@ -29,7 +29,8 @@ def plain_text(text_col: str = "text") -> Column:
 def with_copy_keys(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the full hash of each text that may have a copy; null where it has none."""
     text = plain_text(text_col)
-    size, prefix = F.octet_length(text), F.xxhash64(F.left(text, F.lit(PREFIX_CHARS)))
+    size = F.octet_length(whole_text(text_col))
+    prefix = F.xxhash64(lower_ascii(F.left(whole_text(text_col), F.lit(PREFIX_CHARS))))
     sized = docs.select(size.alias("size"), prefix.alias("prefix"))
     repeated_sizes = sized.groupBy("size").count().where("count > 1").select("size")
     bit = F.pmod(F.xxhash64("size", "prefix"), F.lit(BITMAP_BITS)) + 1
