@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import checkpointed, lower_ascii, shuffle_width, whole_text
+from shoplens.llm.common import checkpointed, shuffle_width, whole_text
 from shoplens.llm.components import connected_components
 from shoplens.sources.tables import read_source
 
@@ -50,10 +50,10 @@ def with_simhash(docs: DataFrame, text_col: str = "text", words_per_shingle: int
     @F.arrow_udf("long")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [simhash(t.as_py().encode(), words_per_shingle) for t in texts]
+            found = [simhash(t.as_py().lower(), words_per_shingle) for t in texts]
             yield pa.array(np.array(found, np.uint64).view(np.int64))
 
-    return docs.withColumn("simhash", fingerprints(lower_ascii(whole_text(text_col))))
+    return docs.withColumn("simhash", fingerprints(whole_text(text_col).cast("binary")))
 
 
 class Forest:
@@ -183,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     signed = checkpointed(with_simhash(docs.select(id_col, text_col), text_col).select(id_col, "simhash"))
     distinct = signed.groupBy("simhash").agg(F.min(id_col).alias("least"))
-    joined = connected_components(near_links(distinct.select("simhash")))
+    joined = connected_components(checkpointed(near_links(distinct.select("simhash"))))
     placed = distinct.join(joined, F.col("simhash") == F.col("node"), "left").select(
         "simhash", "least", F.coalesce("component", "simhash").alias("component")
     )
