@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import lower_ascii, whole_text
+from shoplens.llm.common import whole_text
 
 CHAIN_WORDS = 2
 LIKENESS = 0.8
@@ -55,19 +55,25 @@ def spot_signatures(text: bytes, chain: int = CHAIN_WORDS) -> np.ndarray:
     return np.sort(np.fromiter(map(zlib.crc32, chains), np.uint32, len(chains)))
 
 
-def with_fingerprint(docs: DataFrame, text_col: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of a text column: its signatures as 8 hex digits each, in order.
+def fingerprint_of(text_col: str) -> Column:
+    """The fingerprint of a text column: its signatures as 8 hex digits each, in order.
 
     Texts that are equal after lower-casing A-Z have equal fingerprints; a null text and
-    one without words have the empty fingerprint. A column called ``name`` is replaced.
+    one without words have the empty fingerprint.
     """
 
     @F.arrow_udf("string")
     def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([np.unique(spot_signatures(t.as_py())).astype(">u4").tobytes().hex() for t in texts], pa.string())
+            found = [np.unique(spot_signatures(t.as_py().lower())) for t in texts]
+            yield pa.array([f.astype(">u4").tobytes().hex() for f in found], pa.string())
 
-    return docs.withColumn(name, fingerprint(lower_ascii(whole_text(text_col)).cast("binary")))
+    return fingerprint(whole_text(text_col).cast("binary"))
+
+
+def with_fingerprint(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``fingerprint``, replacing a column of that name."""
+    return docs.withColumn("fingerprint", fingerprint_of(text_col))
 
 
 def signature_set(digits: str) -> np.ndarray:
