@@ -72,7 +72,7 @@ def id_blocks(docs: DataFrame, id_col: str, blocks: int, name: str) -> DataFrame
     found = docs.select(
         F.percentile_approx(F.col(id_col).cast("double"), cuts, max(10_000, 20 * blocks))
     ).first()[0] if cuts else None
-    inner = sorted(set(found or []))
+    inner = sorted(set(found or [])) or [0.0]
     bounds = [float("-inf"), *inner, float("inf")]
     key = f"{name}_key"
     bucketizer = Bucketizer(splits=bounds, inputCol=key, outputCol=name, handleInvalid="keep")
