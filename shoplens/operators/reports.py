@@ -171,6 +171,39 @@ def conversion_funnel(silver: DataFrame, by: str = "category_code") -> DataFrame
     )
 
 
+def sessionized_funnel(silver: DataFrame) -> DataFrame:
+    """Sessions per category that went from view to cart to purchase, each strictly later.
+
+    The earliest view, and the earliest cart after it, decide which later steps
+    count. Events without a session or time reach no step; they are spread over
+    keys of their own, so that they do not meet in one task.
+    """
+    alone = F.hex(F.xxhash64("user_id", "event_time", "product_id"))
+    timed = F.when(F.col("user_session").isNotNull(), F.col("event_time"))
+    steps = silver.select(
+        "category_code",
+        F.coalesce("user_session", alone).alias("session"),
+        *[F.when(F.col("event_type") == step, timed).alias(step) for step in ("view", "cart", "purchase")],
+    )
+    session = Window.partitionBy("session", "category_code")
+    reached = (
+        steps.withColumn("view", F.min("view").over(session))
+        .withColumn("cart", F.min(F.when(F.col("cart") > F.col("view"), F.col("cart"))).over(session))
+        .groupBy("session", "category_code")
+        .agg(
+            F.count("view").alias("view"),
+            F.count("cart").alias("cart"),
+            F.count_if(F.col("purchase") > F.col("cart")).alias("purchase"),
+        )
+    )
+    return (
+        reached.groupBy("category_code")
+        .agg(*[F.count_if(F.col(step) > 0).alias(f"{step}_sessions") for step in ("view", "cart", "purchase")])
+        .withColumn("conversion_rate", percent_rounded(F.col("purchase_sessions"), F.col("view_sessions")))
+        .orderBy(F.col("conversion_rate").desc_nulls_last(), F.col("category_code").asc_nulls_first())
+    )
+
+
 def top_products(silver: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` (product, brand) groups with most purchase revenue."""
     return (

@@ -20,7 +20,7 @@ from shoplens.operators.reports import (
 )
 from shoplens.plans.common import GOLD_CTE, SILVER_CTE, store
 from shoplens.schema import EVENT_COLUMNS
-from shoplens.sources.sinks import publish_table, table_row_counts
+from shoplens.sources.sinks import publish_table, republish_table, table_row_counts
 from shoplens.sources.tables import read_clickstream, read_source, table_path
 
 BRONZE = "bronze_events"
@@ -28,6 +28,8 @@ SILVER = "silver_events"
 GOLD = "gold_daily_sales"
 LAYER_TABLES = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 LAYER_ORDER = ("bronze", "silver", "gold")
+#: Catalogue names of the layers, once they are published.
+PUBLISHED = {BRONZE: "bronze.events", SILVER: "silver.events", GOLD: "gold.daily_sales"}
 
 
 def _stored_count(spark: SparkSession, table: str, label_name: str, label: str) -> DataFrame:
@@ -40,18 +42,21 @@ def _stored_count(spark: SparkSession, table: str, label_name: str, label: str)
 def write_bronze(spark: SparkSession, raw: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
     s = store(spark)
     s.replace(bronze_layer(raw, ingested_at), BRONZE)
+    republish_table(spark, PUBLISHED[BRONZE], s.path(BRONZE))
     return s.read(BRONZE)
 
 
 def write_silver(spark: SparkSession, bronze: DataFrame) -> DataFrame:
     s = store(spark)
     s.replace(silver_layer(bronze), SILVER)
+    republish_table(spark, PUBLISHED[SILVER], s.path(SILVER))
     return s.read(SILVER)
 
 
 def write_gold(spark: SparkSession, silver: DataFrame) -> DataFrame:
     s = store(spark)
     s.replace(daily_sales(silver), GOLD)
+    republish_table(spark, PUBLISHED[GOLD], s.path(GOLD))
     return s.read(GOLD)
 
 
@@ -121,7 +126,7 @@ def refresh_layers(
         if layer == "bronze":
             write_bronze(spark, read_clickstream(spark, root), ingested_at)
         elif layer == "silver":
-            write_silver(spark, s.read(BRONZE).select(*EVENT_COLUMNS))
+            write_silver(spark, s.read(BRONZE))
         else:
             write_gold(spark, s.read(SILVER))
         counts.append(_stored_count(spark, LAYER_TABLES[layer], "layer", layer))
@@ -134,7 +139,7 @@ def refresh_layers(
 def revenue_trend_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     """Raw clickstream -> bronze -> silver -> gold, then the 7-row revenue trend."""
     bronze = write_bronze(spark, read_clickstream(spark, root))
-    silver = write_silver(spark, bronze.select(*EVENT_COLUMNS))
+    silver = write_silver(spark, bronze)
     gold = write_gold(spark, silver)
     return revenue_moving_average(daily_revenue(gold))
 
@@ -143,7 +148,7 @@ def register_layer_tables(spark: SparkSession, root: str) -> DataFrame:
     """Publish bronze.events, silver.events and gold.daily_sales; rerun-safe."""
     s = store(spark)
     bronze = write_bronze(spark, read_clickstream(spark, root))
-    silver = write_silver(spark, bronze.select(*EVENT_COLUMNS))
+    silver = write_silver(spark, bronze)
     write_gold(spark, silver)
     names = [("bronze", "events", BRONZE), ("silver", "events", SILVER), ("gold", "daily_sales", GOLD)]
     for namespace, table, stored in names:
@@ -170,7 +175,9 @@ def partitioned_silver(spark: SparkSession, root: str) -> DataFrame:
     s = store(spark)
     silver = silver_layer(read_clickstream(spark, root))
     s.replace(
-        silver.withColumn("event_date", utc_date("event_time")),
+        silver.withColumn("event_date", utc_date("event_time")).withColumn(
+            "type_is_empty", F.coalesce(F.col("event_type") == "", F.lit(False))
+        ),
         "silver_by_type",
         partition_by=["event_type"],
     )
@@ -181,15 +188,21 @@ def read_partitioned_silver(spark: SparkSession, table: str = "silver_by_type")
     """Read a type-partitioned silver copy back in the silver column order.
 
     The schema is given, so partition values are never type-inferred: an
-    event_type such as '123' stays text, and a null type reads back as null.
+    event_type such as '123' stays text. Null and empty types share a folder;
+    a stored flag tells them apart, and filters on other types still read only
+    their own folder.
     """
     from pyspark.sql import types as T
 
     from shoplens.schema import EVENT_SCHEMA
 
-    schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+    schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType()),
+                           T.StructField("type_is_empty", T.BooleanType())])
     stored = spark.read.schema(schema).parquet(store(spark).path(table))
-    return stored.select(*EVENT_COLUMNS, "event_date")
+    typed = stored.filter(F.col("event_type").isNotNull())
+    others = stored.filter(F.col("event_type").isNull())
+    others = others.withColumn("event_type", F.when(F.col("type_is_empty"), F.lit("")))
+    return typed.unionByName(others).select(*EVENT_COLUMNS, "event_date")
 
 
 def csv_to_gold_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +218,7 @@ def csv_to_gold_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     )
     valid = parsed.filter(F.col("valid")).select(*EVENT_COLUMNS)
     bronze = write_bronze(spark, valid)
-    silver = write_silver(spark, bronze.select(*EVENT_COLUMNS))
+    silver = write_silver(spark, bronze)
     return write_gold(spark, silver)
 
 

@@ -9,6 +9,7 @@ aggregates and recorded as rows of the tracked runs table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -121,6 +122,11 @@ def record_runs(spark: SparkSession, root: str, rows: DataFrame) -> None:
     store(spark).append(rows, runs_table(spark, root))
 
 
+def _now() -> Column:
+    """The time at which this is called, as a literal (not the time a query runs)."""
+    return F.lit(dt.datetime.now(dt.timezone.utc))
+
+
 # -- the jobs ---------------------------------------------------------------------------
 def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> LinearRegressionModel:
     """Ordinary least squares with intercept: normal equations, no regularisation."""
@@ -142,7 +148,9 @@ def price_linear_regression(spark: SparkSession, root: str) -> DataFrame:
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     features = ["hour", "day_of_week"]
+    started = _now()
     model = fit_linear(train, features, "price")
+    ended = _now()
     path = model_path(spark, root, "price_linear_regression")
     model.write().overwrite().save(path)
     scored = model.transform(_assembled(test, features))
@@ -169,6 +177,8 @@ def price_linear_regression(spark: SparkSession, root: str) -> DataFrame:
             {"model": F.lit("LinearRegression"), "features": F.lit("hour, day_of_week")},
             {"rmse": F.col("rmse")},
             F.lit(path),
+            started,
+            ended,
         ),
     )
     return stored
@@ -197,14 +207,16 @@ def _revenue_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
 
 
-def revenue_model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Linear, tree and forest models of daily revenue on one shared split."""
+def _compared_models(spark: SparkSession, root: str) -> DataFrame:
+    """Fit, save, score and record each model; with its artifact and the times of its fit."""
     train, test = _revenue_split(spark, root)
     train_v = _assembled(train, ["total_events"])
     test_v = _assembled(test, ["total_events"])
     parts = []
     for name, estimator in _revenue_estimators().items():
+        started = _now()
         model = estimator.fit(train_v)
+        ended = _now()
         path = model_path(spark, root, f"revenue_{name}")
         model.write().overwrite().save(path)
         scored = model.transform(test_v)
@@ -215,6 +227,8 @@ def revenue_model_comparison(spark: SparkSession, root: str) -> DataFrame:
                 _count(train).alias("n_train"),
                 _count(test).alias("n_test"),
                 F.lit(path).alias("_artifact"),
+                started.alias("_started"),
+                ended.alias("_ended"),
             )
         )
     results = parts[0]
@@ -234,9 +248,16 @@ def revenue_model_comparison(spark: SparkSession, root: str) -> DataFrame:
             {"model": F.col("model"), "features": F.lit("total_events")},
             {"rmse": F.col("rmse")},
             F.col("_artifact"),
+            F.col("_started"),
+            F.col("_ended"),
         ),
     )
-    return stored.select("model", "rmse", "n_train", "n_test")
+    return stored
+
+
+def revenue_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Linear, tree and forest models of daily revenue on one shared split."""
+    return _compared_models(spark, root).select("model", "rmse", "n_train", "n_test")
 
 
 def _score_held_out(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -267,7 +288,9 @@ def revenue_forest_saved_model(spark: SparkSession, root: str) -> DataFrame:
             ),
         ]
     )
+    started = _now()
     fitted = pipeline.fit(train)
+    ended = _now()
     path = model_path(spark, root, "revenue_forest_pipeline")
     fitted.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
@@ -288,6 +311,8 @@ def revenue_forest_saved_model(spark: SparkSession, root: str) -> DataFrame:
              "numTrees": F.lit("50"), "maxDepth": F.lit("5")},
             {"rmse": F.col("rmse")},
             F.lit(path),
+            started,
+            ended,
         ),
     )
     return stored
@@ -301,11 +326,16 @@ def weekend_feature_comparison(spark: SparkSession, root: str) -> DataFrame:
     test = rows.filter(F.col("split") == "test")
     parts = []
     for features in (["hour", "day_of_week"], ["hour", "day_of_week", "is_weekend"]):
+        started = _now()
         model = fit_linear(train, features, "price")
+        ended = _now()
         scored = model.transform(_assembled(test, features))
         parts.append(
             scored.agg(rmse_of(scored, "price").alias("rmse")).select(
-                F.lit(", ".join(features)).alias("features"), "rmse"
+                F.lit(", ".join(features)).alias("features"),
+                "rmse",
+                started.alias("_started"),
+                ended.alias("_ended"),
             )
         )
     results = parts[0].unionByName(parts[1])
@@ -321,9 +351,12 @@ def weekend_feature_comparison(spark: SparkSession, root: str) -> DataFrame:
             F.col("features"),
             {"model": F.lit("LinearRegression"), "features": F.col("features")},
             {"rmse": F.col("rmse")},
+            None,
+            F.col("_started"),
+            F.col("_ended"),
         ),
     )
-    return stored
+    return stored.select("features", "rmse")
 
 
 def score_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
@@ -361,13 +394,16 @@ def record_model_runs(spark: SparkSession, root: str) -> DataFrame:
     s = store(spark)
     table = scoped_name("model_runs_recorded", root)
     s.replace(read_source(spark, root, "model_runs"), table)
-    results = revenue_model_comparison(spark, root)
+    results = _compared_models(spark, root)
     new_runs = run_rows(
         results,
         REVENUE_EXPERIMENT,
         F.col("model"),
         {"model": F.col("model"), "features": F.lit("total_events")},
         {"rmse": F.col("rmse")},
+        F.col("_artifact"),
+        F.col("_started"),
+        F.col("_ended"),
     )
     s.append(new_runs, table)
     return s.read(table)

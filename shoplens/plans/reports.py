@@ -97,6 +97,11 @@ def purchase_events(spark: SparkSession, root: str, event_type: str = "purchase"
     return silver_from_source(spark, root).filter(F.col("event_type") == F.lit(event_type))
 
 
+def sessionized_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, the sessions that reached view, cart and purchase in that order."""
+    return reports.sessionized_funnel(silver_from_source(spark, root))
+
+
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Views, purchases and conversion rate per category, best first."""
     return reports.conversion_funnel(silver_from_source(spark, root))
@@ -262,6 +267,26 @@ SELECT category_code, views, purchases,
        END AS conversion_rate
 FROM f ORDER BY conversion_rate DESC NULLS LAST, category_code ASC NULLS FIRST"""
 
+SESSIONIZED_FUNNEL_SQL = f"""
+WITH {SILVER_CTE},
+v AS (SELECT user_session AS s, category_code AS c, min(event_time) AS t FROM silver
+      WHERE event_type = 'view' AND user_session IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL),
+k AS (SELECT s, c, min(event_time) AS t FROM silver JOIN v
+      ON user_session = s AND category_code IS NOT DISTINCT FROM c
+      WHERE event_type = 'cart' AND event_time > t GROUP BY s, c),
+p AS (SELECT DISTINCT s, c FROM silver JOIN k
+      ON user_session = s AND category_code IS NOT DISTINCT FROM c
+      WHERE event_type = 'purchase' AND event_time > t),
+n AS (SELECT category_code,
+        (SELECT count(*) FROM v WHERE c IS NOT DISTINCT FROM category_code) AS view_sessions,
+        (SELECT count(*) FROM k WHERE c IS NOT DISTINCT FROM category_code) AS cart_sessions,
+        (SELECT count(*) FROM p WHERE c IS NOT DISTINCT FROM category_code) AS purchase_sessions
+      FROM (SELECT DISTINCT category_code FROM silver))
+SELECT *, CASE WHEN view_sessions = 0 THEN NULL
+               ELSE CAST((20000 * purchase_sessions + view_sessions) // (2 * view_sessions) AS DOUBLE) / 100.0
+          END AS conversion_rate
+FROM n"""
+
 TOP_PRODUCTS_SQL = f"""
 WITH {SILVER_CTE}
 SELECT product_id, brand,

@@ -1,6 +1,6 @@
 """Session helpers: a tuned SparkSession and the shared folders jobs write to.
 
-Jobs never pick machine-local folders. Outputs go under ``shoplens.output.dir``
+Jobs never pick machine-local folders. Outputs go under ``spark.shoplens.output.dir``
 when that is set, else under the session's warehouse directory; streaming
 progress and lineage checkpoints go under ``spark.checkpoint.dir`` when the
 cluster names one. Both are read from the session; a fallback is only set
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "shoplens.output.dir"
+OUTPUT_DIR_CONF = "spark.shoplens.output.dir"
 
 # Settings every job is written against: adaptive execution re-plans joins
 # and shuffle sizes from runtime statistics (runtime broadcast below the
@@ -75,10 +75,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     return _join(checkpoint_root(spark), *parts)
-
-
-def ensure_lineage_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, keeping a directory already set."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_path(spark, "lineage"))

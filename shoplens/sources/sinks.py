@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+NULL_FIELD = "\\N"
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": NULL_FIELD,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -22,18 +31,30 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def publish_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
-    """Point catalogue table ``name`` (``[namespace.]table``) at Parquet ``path``."""
+    """Point catalogue table ``name`` (``[namespace.]table``) at Parquet ``path``.
+
+    Fails if the name belongs to a table whose files the catalogue manages, as
+    dropping that would delete them.
+    """
     if "." in name:
         ensure_namespace(spark, name.split(".")[0])
     quoted = _quote(name)
     location = path.replace("'", "\\'")
     if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; choose another name or drop it yourself")
         spark.sql(f"DROP TABLE {quoted}")
     spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{location}'")
     if partitioned:
         spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
 
 
+def republish_table(spark: SparkSession, name: str, path: str) -> None:
+    """Keep a published table current after its layer was written; unpublished names stay so."""
+    if spark.catalog.tableExists(name):
+        publish_table(spark, name, path)
+
+
 def table_row_counts(spark: SparkSession, names: list[tuple[str, str]]) -> DataFrame:
     """(namespace, table_name, row_count) for catalogue tables, as listed."""
     parts = []
@@ -55,9 +76,9 @@ def table_row_counts(spark: SparkSession, names: list[tuple[str, str]]) -> DataF
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV; null is written as an empty field, '' as a quoted empty."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Headered CSV that keeps values apart: null is ``NULL_FIELD``, '' is quoted, spaces stay."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)

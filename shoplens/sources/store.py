@@ -116,7 +116,7 @@ class TableStore:
         target = self.next_path(name, tag)
         if file_count is not None:
             df = df.repartition(file_count)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")  # never onto another writer's snapshot
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)

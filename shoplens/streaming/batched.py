@@ -31,6 +31,9 @@ class BatchedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         self.store.replace(df, f"b{batch_id:012d}")
 
+    def has(self, batch_id: int) -> bool:
+        return self.store.has(f"b{batch_id:012d}")
+
     def batch_paths(self, below: int | None = None) -> list[str]:
         paths = []
         for entry in sorted(self.store.list_dir(self.store.root)):

@@ -254,11 +254,13 @@ def stream_merge_event_updates(
 ) -> DataFrame:
     """Apply update batches to the stored clickstream table as they stream in.
 
-    Arriving rows are staged per micro-batch. An update batch is complete
-    once a later batch id has arrived (batches arrive in order), or when the
-    available input ends; complete batches are merged in ascending order,
-    each as one upsert whose snapshot is tagged with the batch id, so a
-    restart resumes after the last applied batch and never applies one twice.
+    Arriving rows are staged per micro-batch. An update batch is closed once
+    a later batch id has arrived (batches arrive in order). Closed batches are
+    merged in ascending order, each as one upsert whose snapshot is tagged with
+    the batch id, so a restart resumes after the last applied batch and never
+    applies one twice. The newest batch may still grow: it is merged into the
+    returned rows only, and stored when it closes. New rows for a batch that is
+    already stored raise an error.
     """
     from shoplens.operators.incremental import latest_per_key
 
@@ -267,26 +269,28 @@ def stream_merge_event_updates(
     s = store(spark)
     table = scoped_name("events_stream_updated", root)
 
-    def apply_complete(final: bool) -> None:
-        staged = staging.read()
-        ids = [r.batch_id for r in staged.select("batch_id").distinct().orderBy("batch_id").collect()]
-        if not ids:
-            return
+    if applied_through(spark, table) is None:
+        s.replace(read_clickstream(spark, root), table, tag="batch0")
+
+    def with_batch(b: int) -> DataFrame:
+        rows = staging.read().filter(F.col("batch_id") == F.lit(b))
+        batch = latest_per_key(rows, EVENT_KEY, "update_id").select(*EVENT_COLUMNS)
+        return merge_batch(s.read(table), batch)
+
+    def waiting() -> list[int]:
         done = applied_through(spark, table)
-        if done is None:
-            s.replace(read_clickstream(spark, root), table, tag="batch0")
-            done = 0
-        newest = max(ids)
-        for b in ids:
-            if b <= done or (b == newest and not final):
-                continue
-            rows = staged.filter(F.col("batch_id") == F.lit(b))
-            batch = latest_per_key(rows, EVENT_KEY, "update_id").select(*EVENT_COLUMNS)
-            s.replace(merge_batch(s.read(table), batch), table, tag=f"batch{b}")
+        staged = staging.read().select("batch_id").filter(F.col("batch_id") > F.lit(done))
+        return sorted(r.batch_id for r in staged.distinct().collect())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if not staging.has(batch_id):  # a repeated micro-batch has been checked before
+            done = applied_through(spark, table)
+            late = batch.filter(F.col("batch_id") <= F.lit(done)).select("batch_id").limit(1).collect()
+            if late:
+                raise ValueError(f"rows arrived for update batch {late[0].batch_id}, which is already applied")
         staging.write(batch.select(*[f.name for f in EVENT_UPDATES_SCHEMA.fields]), batch_id)
-        apply_complete(final=False)
+        for b in waiting()[:-1]:
+            s.replace(with_batch(b), table, tag=f"batch{b}")
 
     stream = read_stream(
         spark,
@@ -295,8 +299,9 @@ def stream_merge_event_updates(
         max_files_per_trigger,
     )
     run_available(stream, "stream_merge_event_updates", root, handle, stop_after_batch)
-    apply_complete(final=True)
-    return s.read(table).select(*EVENT_COLUMNS)
+    still_open = waiting()
+    result = with_batch(still_open[-1]) if still_open else s.read(table)
+    return result.select(*EVENT_COLUMNS)
 
 
 __all__ = [

@@ -31,7 +31,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "shoplens.output.dir": os.path.join(scratch, "out"),
+            "spark.shoplens.output.dir": os.path.join(scratch, "out"),
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         },
     )
