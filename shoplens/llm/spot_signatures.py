@@ -52,7 +52,7 @@ def spot_signatures(text: bytes, chain: int = CHAIN_WORDS) -> np.ndarray:
     if not content:
         return np.array([zlib.crc32(b" ".join(words))] if words else [], np.uint32)
     chains = {b" ".join(content[spot : spot + chain]) for spot in set(spots) if spot < len(content)}
-    return np.sort(np.fromiter(map(zlib.crc32, chains), np.uint32, len(chains)))
+    return np.unique(np.fromiter(map(zlib.crc32, chains), np.uint32, len(chains)))
 
 
 def fingerprint_of(text_col: str) -> Column:
@@ -65,8 +65,7 @@ def fingerprint_of(text_col: str) -> Column:
     @F.arrow_udf("string")
     def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [np.unique(spot_signatures(t.as_py().lower())) for t in texts]
-            yield pa.array([f.astype(">u4").tobytes().hex() for f in found], pa.string())
+            yield pa.array([to_digits(spot_signatures(t.as_py().lower())) for t in texts], pa.string())
 
     return fingerprint(whole_text(text_col).cast("binary"))
 
@@ -76,6 +75,10 @@ def with_fingerprint(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint_of(text_col))
 
 
+def to_digits(signatures: np.ndarray) -> str:
+    return signatures.astype(">u4").tobytes().hex()
+
+
 def signature_set(digits: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(digits), ">u4")
 
