@@ -31,7 +31,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Stands for the end of a word inside the automaton; no symbol of a word is a space.
 END = " "
 #: Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 
 class WordCodec(dict):
@@ -66,12 +66,6 @@ class WordCodec(dict):
         self.special = regex.compile(f"({'|'.join(map(regex.escape, specials))})") if specials else None
         self.words = regex.compile(WORDS)
         self.letters = {b: letter for b, letter in byte_letters().items()}
-        # Decoding: the spelling of token i, and a space, lies between offsets i and i + 1.
-        texts = [b""] * (max([*ids.values(), *specials.values()]) + 1)
-        for token, i in [*ids.items(), *specials.items()]:
-            texts[i] = token.encode() + b" "
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-        self.spelling = np.frombuffer(b"".join(texts), np.uint8)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -137,6 +131,19 @@ class WordCodec(dict):
                 found.extend(map(self.__getitem__, self.words.findall(plain)))
         return b"".join(found)
 
+
+class Spellings:
+    """Decoder: the spelling of token i, and a space, lies between offsets i and i + 1."""
+
+    def __init__(self, tokenizer: bytes):
+        spec = json.loads(tokenizer)
+        ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+        texts = [b""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
+            texts[i] = token.encode() + b" "
+        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+        self.spelling = np.frombuffer(b"".join(texts), np.uint8)
+
     def decode(self, ids: bytes) -> bytes:
         """Spellings of the tokens, parted by single spaces."""
         tokens = np.frombuffer(ids, "<u4")
@@ -149,6 +156,11 @@ class WordCodec(dict):
         return self.spelling[at[:-1]].tobytes()
 
 
+@lru_cache(maxsize=2)
+def spellings(tokenizer: bytes) -> Spellings:
+    return Spellings(tokenizer)
+
+
 @lru_cache(maxsize=2)
 def word_codec(tokenizer: bytes) -> WordCodec:
     return WordCodec(tokenizer)
@@ -176,9 +188,9 @@ def decode_texts(encoded: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = word_codec(shared.value)
+        table = spellings(shared.value)
         for ids in batches:
-            yield pa.array([codec.decode(i.as_py() or b"") for i in ids], pa.binary())
+            yield pa.array([table.decode(i.as_py() or b"") for i in ids], pa.binary())
 
     return encoded.withColumn("decoded", decode("token_ids").cast("string"))
 
