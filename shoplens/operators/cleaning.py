@@ -76,10 +76,11 @@ def silver_rejects(bronze: DataFrame, row_id: Sequence[str]) -> DataFrame:
 
     ``row_id`` names columns that identify a bronze row uniquely (for a
     Parquet scan: file path and row index). Rows passing the filter but not
-    chosen as their key's survivor are 'repeated_key'. The survivors are found
-    with the pre-shuffle top-1 of :func:`dedupe_by_key` and removed by an
-    anti-join on the unique row id, so a key with millions of copies is never
-    gathered into one task.
+    chosen as their key's survivor are 'repeated_key'. Partial counts find the
+    keys with more than one row; only the rows of those keys are compared. Their
+    survivors are found with the pre-shuffle top-1 of :func:`dedupe_by_key` and
+    removed by an anti-join on the unique row id, so a key with millions of
+    copies is never gathered into one task.
     """
     row_id = list(row_id)
     payload = [c for c in bronze.columns if c not in row_id]
@@ -88,11 +89,20 @@ def silver_rejects(bronze: DataFrame, row_id: Sequence[str]) -> DataFrame:
         *payload, reason.alias("reason")
     )
     passing = bronze.filter(reason.isNull())
+    repeats = (
+        passing.groupBy(*[F.col(k).alias(f"_r_{k}") for k in EVENT_KEY])
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1)
+    )
+    same_key = F.lit(True)
+    for k in EVENT_KEY:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    candidates = passing.join(repeats, on=same_key, how="left_semi")
     survivors = dedupe_by_key(
-        passing, EVENT_KEY, survivor_order(passing.select(*payload), EVENT_KEY)
+        candidates, EVENT_KEY, survivor_order(candidates.select(*payload), EVENT_KEY)
     ).select(*row_id)
     repeated = (
-        passing.join(survivors, on=row_id, how="left_anti")
+        candidates.join(survivors, on=row_id, how="left_anti")
         .select(*payload, F.lit("repeated_key").alias("reason"))
     )
     return failing.unionByName(repeated)

@@ -114,45 +114,38 @@ def revenue_moving_average(daily: DataFrame, rows: int = 7) -> DataFrame:
 def running_revenue(events: DataFrame, by: str = "brand") -> DataFrame:
     """Cumulative purchase price per ``by`` over time (equal times share a total).
 
-    A brand can hold a large share of all purchases, and a window partitioned
-    by brand alone would put all of them into one task. The total is instead
-    split into (brand, UTC hour) buckets: a small aggregate gives each bucket
-    the total of the brand's earlier buckets, and the row-level window only
-    runs inside one bucket. Tied times always share a bucket, so the result
-    equals the brand-wide RANGE window. Null times form the first bucket.
+    Purchases are first summed per (brand, time), so equal times share one row
+    and a brand with a large share of all purchases is reduced before any
+    window. The running total is split into UTC hours: a small aggregate gives
+    each hour the total of the brand's earlier hours, and the finer window runs
+    inside one hour. The totals are joined back to the purchases once. Null
+    times come first.
     """
-    purchases = events.filter(F.col("event_type") == F.lit("purchase")).select(
-        "event_time", by, "price", utc_hour_start("event_time").alias("_bucket")
-    )
-    bucket_totals = purchases.groupBy(by, "_bucket").agg(
-        F.sum(to_cents("price")).alias("_bucket_cents")
-    )
-    earlier = Window.partitionBy(by).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
+    purchases = events.filter(F.col("event_type") == F.lit("purchase")).select("event_time", by, "price")
+    moments = purchases.groupBy(F.col(by).alias("_key"), F.col("event_time").alias("_time")).agg(
+        F.sum(to_cents("price")).alias("_cents")
+    ).withColumn("_hour", utc_hour_start("_time"))
+    earlier = Window.partitionBy("_key").orderBy(F.col("_hour").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    prior = bucket_totals.select(
-        F.col(by).alias("_p_key"),
-        F.col("_bucket").alias("_p_bucket"),
-        F.sum("_bucket_cents").over(earlier).alias("_prior_cents"),
-    )
-    within = (
-        Window.partitionBy(by, "_bucket")
-        .orderBy(F.col("event_time").asc_nulls_first())
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = moments.groupBy("_key", "_hour").agg(F.sum("_cents").alias("_hour_cents"))
+    prior = hours.select(
+        F.col("_key").alias("_p_key"),
+        F.col("_hour").alias("_p_hour"),
+        F.sum("_hour_cents").over(earlier).alias("_prior"),
     )
-    running = purchases.withColumn("_run_cents", F.sum(to_cents("price")).over(within))
-    joined = running.join(
-        prior,
-        on=F.col(by).eqNullSafe(F.col("_p_key"))
-        & F.col("_bucket").eqNullSafe(F.col("_p_bucket")),
-        how="left",
+    within = Window.partitionBy("_key", "_hour").orderBy("_time").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    same_hour = F.col("_key").eqNullSafe(F.col("_p_key")) & F.col("_hour").eqNullSafe(F.col("_p_hour"))
+    running = moments.withColumn("_run", F.sum("_cents").over(within)).join(prior, same_hour)
     total = F.when(
-        F.col("_prior_cents").isNull() & F.col("_run_cents").isNull(), F.lit(None)
-    ).otherwise(F.coalesce("_prior_cents", F.lit(0)) + F.coalesce("_run_cents", F.lit(0)))
-    return joined.select(
-        "event_time", by, "price", cents_to_money(total).alias("running_revenue")
+        F.col("_prior").isNotNull() | F.col("_run").isNotNull(),
+        F.coalesce("_prior", F.lit(0)) + F.coalesce("_run", F.lit(0)),
     )
+    totals = running.select("_key", "_time", cents_to_money(total).alias("running_revenue"))
+    same_moment = F.col(by).eqNullSafe(F.col("_key")) & F.col("event_time").eqNullSafe(F.col("_time"))
+    return purchases.join(totals, same_moment, "left").select("event_time", by, "price", "running_revenue")
 
 
 # -- funnel, products, customers -------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.cleaning import silver_layer
@@ -16,6 +18,12 @@ def store(spark: SparkSession) -> TableStore:
     return TableStore(spark, output_root(spark))
 
 
+def scoped_name(base: str, root: str) -> str:
+    """Store name for a table that belongs to one source folder."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+    return f"{base}__{digest}"
+
+
 def silver_from_source(spark: SparkSession, root: str) -> DataFrame:
     """Silver as the silver job builds it from raw clickstream (not stored)."""
     return silver_layer(read_clickstream(spark, root))

@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shoplens.functions.columns import cents_to_money, to_cents
 from shoplens.functions.hashing import split_label
 from shoplens.operators import incremental as inc
 from shoplens.operators.cleaning import dedupe_by_key, silver_filter, silver_layer
-from shoplens.plans.common import silver_from_source, store
-from shoplens.schema import EVENT_COLUMNS, EVENT_KEY
+from shoplens.operators.layers import daily_sales
+from shoplens.plans.common import gold_from_source, scoped_name, silver_from_source, store
+from shoplens.schema import (
+    EVENT_COLUMNS,
+    EVENT_KEY,
+    EVENT_SCHEMA,
+    LOAD_PAYLOAD_COLUMNS,
+    LOAD_STAMP_COLUMNS,
+)
 from shoplens.sources.tables import read_clickstream, read_source
 
-
-def scoped_name(base: str, root: str) -> str:
-    """Store name for state that belongs to one source folder (resumable jobs)."""
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
-    return f"{base}__{digest}"
+#: Stored load histories, by the job that writes them.
+STAMPED_HISTORY = "event_loads_stamped"
+RETAINED_HISTORY = "event_loads_retained"
+MERGED_HISTORY = "events_with_history"
 
 
 # -- appends ------------------------------------------------------------------------
@@ -148,37 +155,47 @@ def apply_update_batches(
 
 
 # -- load-stamped history -----------------------------------------------------------
-def _loads(spark: SparkSession, root: str) -> DataFrame:
-    return read_source(spark, root, "event_loads")
-
-
-def load_history(spark: SparkSession, root: str) -> DataFrame:
+def _loads(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The given load history, or the stored one that a job of this module has written."""
+    given = read_source(spark, root, "event_loads")
+    if table is None:
+        return given
+    path = store(spark).path(scoped_name(table, root))
+    payload = EVENT_COLUMNS if table == MERGED_HISTORY else LOAD_PAYLOAD_COLUMNS
+    types = {f.name: f for f in [*given.schema.fields, *EVENT_SCHEMA.fields]}
+    schema = T.StructType([types[c] for c in (*LOAD_STAMP_COLUMNS, *payload)])
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def load_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Loads of the events table, newest first."""
-    return inc.load_history(_loads(spark, root))
+    return inc.load_history(_loads(spark, root, table))
 
 
-def as_of_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+def as_of_version(
+    spark: SparkSession, root: str, version: int | None = None, table: str | None = None
+) -> DataFrame:
     """The events table after load ``version`` (default: the newest load)."""
-    loads = _loads(spark, root)
+    loads = _loads(spark, root, table)
     if version is None:
         version = loads.agg(F.max("load_version")).collect()[0][0]
     return inc.as_of_version(loads, version)
 
 
-def as_of_timestamp(spark: SparkSession, root: str, ts: dt.datetime | None = None) -> DataFrame:
+def as_of_timestamp(
+    spark: SparkSession, root: str, ts: dt.datetime | None = None, table: str | None = None
+) -> DataFrame:
     """The events table as of ``ts`` (default: now)."""
-    return inc.as_of_timestamp(_loads(spark, root), ts or dt.datetime.now(dt.timezone.utc))
+    return inc.as_of_timestamp(_loads(spark, root, table), ts or dt.datetime.now(dt.timezone.utc))
 
 
 def apply_retention(
     spark: SparkSession, root: str, now: dt.datetime | None = None, hours: float = 168
 ) -> DataFrame:
     """Fold history older than the retention period and replace the stored history."""
-    s = store(spark)
-    table = scoped_name("event_loads_retained", root)
     result = inc.apply_retention(_loads(spark, root), now or dt.datetime.now(dt.timezone.utc), hours)
-    s.replace(result, table)
-    return s.read(table).select(*_loads(spark, root).columns)
+    store(spark).replace(result, scoped_name(RETAINED_HISTORY, root), partition_by=["load_version"])
+    return _loads(spark, root, RETAINED_HISTORY)
 
 
 def stamped_load(
@@ -187,20 +204,89 @@ def stamped_load(
     mode: str = "upsert",
     loaded_at: dt.datetime | None = None,
     batch_id: int = 1,
+    extend: bool = False,
 ) -> DataFrame:
-    """Add update batch ``batch_id`` to the history as one stamped load."""
+    """Add update batch ``batch_id`` to the history as one stamped load.
+
+    Starts from the given history, or with ``extend`` from what earlier calls stored.
+    """
     s = store(spark)
-    table = scoped_name("event_loads_stamped", root)
-    loads = _loads(spark, root)
-    s.replace(loads, table)
-    history = s.read(table)
-    updates = read_source(spark, root, "event_updates").filter(F.col("batch_id") == F.lit(batch_id))
-    batch = inc.latest_per_key(updates, EVENT_KEY, "update_id")
+    table = scoped_name(STAMPED_HISTORY, root)
+    if not (extend and s.has(table)):
+        s.replace(_loads(spark, root), table, partition_by=["load_version"])
     new_rows = inc.stamp_load(
-        history, batch, mode, loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+        _loads(spark, root, STAMPED_HISTORY),
+        update_batch(spark, root, batch_id),
+        mode,
+        loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0),
+    )
+    s.append(new_rows, table, partition_by=["load_version"])
+    return _loads(spark, root, STAMPED_HISTORY)
+
+
+def merge_batches_with_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load clickstream, upsert every update batch as a new version, list the versions' sizes.
+
+    Every load is kept as stamped rows of one table, so :func:`as_of_version`
+    reads any version back. A rerun starts the history anew.
+    """
+    s = store(spark)
+    table = scoped_name(MERGED_HISTORY, root)
+    first = read_clickstream(spark, root).select(
+        F.lit(0).cast("bigint").alias("load_version"),
+        F.lit(dt.datetime.now(dt.timezone.utc)).alias("loaded_at"),
+        F.lit("overwrite").alias("load_mode"),
+        *EVENT_COLUMNS,
+    )
+    s.replace(first, table, partition_by=["load_version"])
+    batches = batch_ids(spark, root)
+    for b in batches:
+        history = _loads(spark, root, MERGED_HISTORY)
+        batch = update_batch(spark, root, b)
+        s.append(
+            inc.stamp_load(history, batch, "upsert", dt.datetime.now(dt.timezone.utc)),
+            table,
+            partition_by=["load_version"],
+        )
+    numbers = F.array(*[F.lit(b) for b in batches]).cast("array<bigint>")
+    return inc.load_sizes(_loads(spark, root, MERGED_HISTORY)).select(
+        "load_version",
+        "loaded_at",
+        "load_mode",
+        F.get(numbers, F.col("load_version").cast("int") - 1).alias("batch_id"),
+        "stored_rows",
+        "state_rows",
+    )
+
+
+def restated_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Published daily sales beside those after all update batches, per date and event type."""
+    published = gold_from_source(spark, root)
+    restated = daily_sales(silver_layer(apply_update_batches(spark, root)))
+    both = published.withColumn("_new", F.lit(False)).unionByName(restated.withColumn("_new", F.lit(True)))
+    cents = to_cents("total_revenue")
+
+    def total(value: Column, new: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_new") == F.lit(new), value)), F.lit(0))
+
+    return (
+        both.groupBy("event_date", "event_type")
+        .agg(
+            total(F.col("total_events"), False).alias("published_events"),
+            total(F.col("total_events"), True).alias("restated_events"),
+            total(cents, False).alias("_published"),
+            total(cents, True).alias("_restated"),
+        )
+        .select(
+            "event_date",
+            "event_type",
+            "published_events",
+            cents_to_money("_published").alias("published_revenue"),
+            "restated_events",
+            cents_to_money("_restated").alias("restated_revenue"),
+            cents_to_money(F.col("_restated") - F.col("_published")).alias("revenue_change"),
+        )
     )
-    s.append(new_rows, table)
-    return s.read(table).select(*loads.columns)
 
 
 # -- incremental silver ------------------------------------------------------------------

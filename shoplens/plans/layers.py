@@ -7,25 +7,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shoplens.functions.columns import utc_date
 from shoplens.operators.cleaning import silver_layer, silver_rejects
 from shoplens.operators.layers import bronze_layer, daily_sales
 from shoplens.operators.reports import (
     conversion_funnel,
     customer_tiers,
     daily_revenue,
-    revenue_above,
     revenue_moving_average,
     top_products,
 )
-from shoplens.plans.common import GOLD_CTE, SILVER_CTE, store
-from shoplens.schema import EVENT_COLUMNS
+from shoplens.plans.common import GOLD_CTE, SILVER_CTE, scoped_name, store
+from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from shoplens.sources.sinks import publish_table, republish_table, table_row_counts
 from shoplens.sources.tables import read_clickstream, read_source, table_path
 
 BRONZE = "bronze_events"
 SILVER = "silver_events"
 GOLD = "gold_daily_sales"
+SILVER_BY_TYPE = "silver_by_type"
 LAYER_TABLES = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 LAYER_ORDER = ("bronze", "silver", "gold")
 #: Catalogue names of the layers, once they are published.
@@ -170,35 +172,34 @@ def revenue_view(spark: SparkSession, root: str, min_revenue: float = 1000) -> D
 
 def partitioned_silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver plus its UTC event_date, stored partitioned by event_type."""
-    from shoplens.functions.columns import utc_date
-
-    s = store(spark)
     silver = silver_layer(read_clickstream(spark, root))
-    s.replace(
-        silver.withColumn("event_date", utc_date("event_time")).withColumn(
-            "type_is_empty", F.coalesce(F.col("event_type") == "", F.lit(False))
-        ),
-        "silver_by_type",
-        partition_by=["event_type"],
+    return write_partitioned_silver(spark, root, silver.withColumn("event_date", utc_date("event_time")))
+
+
+def write_partitioned_silver(
+    spark: SparkSession, root: str, silver: DataFrame, table: str = SILVER_BY_TYPE
+) -> DataFrame:
+    """Store dated silver rows partitioned by event_type and read them back.
+
+    Null and empty types share a folder, so a flag is stored to tell them apart.
+    """
+    is_empty = F.coalesce(F.col("event_type") == "", F.lit(False))
+    store(spark).replace(
+        silver.withColumn("type_is_empty", is_empty), scoped_name(table, root), partition_by=["event_type"]
     )
-    return read_partitioned_silver(spark)
+    return read_partitioned_silver(spark, root, table)
 
 
-def read_partitioned_silver(spark: SparkSession, table: str = "silver_by_type") -> DataFrame:
+def read_partitioned_silver(spark: SparkSession, root: str, table: str = SILVER_BY_TYPE) -> DataFrame:
     """Read a type-partitioned silver copy back in the silver column order.
 
     The schema is given, so partition values are never type-inferred: an
-    event_type such as '123' stays text. Null and empty types share a folder;
-    a stored flag tells them apart, and filters on other types still read only
-    their own folder.
+    event_type such as '123' stays text. Filters on a type still read only its
+    own folder.
     """
-    from pyspark.sql import types as T
-
-    from shoplens.schema import EVENT_SCHEMA
-
     schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType()),
                            T.StructField("type_is_empty", T.BooleanType())])
-    stored = spark.read.schema(schema).parquet(store(spark).path(table))
+    stored = spark.read.schema(schema).parquet(store(spark).path(scoped_name(table, root)))
     typed = stored.filter(F.col("event_type").isNotNull())
     others = stored.filter(F.col("event_type").isNull())
     others = others.withColumn("event_type", F.when(F.col("type_is_empty"), F.lit("")))
@@ -286,11 +287,6 @@ def refresh_dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def gold_above(spark: SparkSession, root: str, min_revenue: float = 1000) -> DataFrame:
-    """Gold rows above a revenue threshold, without publishing a view."""
-    return revenue_above(daily_sales(silver_layer(read_clickstream(spark, root))), min_revenue)
-
-
 def parse_event_files(spark: SparkSession, root: str) -> DataFrame:
     """Parse the CSV drops; store valid rows as typed raw events, bad lines in quarantine.
 

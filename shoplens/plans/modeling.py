@@ -25,11 +25,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import is_weekend, utc_day_of_week, utc_hour
 from shoplens.functions.hashing import split_label
-from shoplens.operators.features import event_features
 from shoplens.operators.layers import daily_sales
 from shoplens.operators.runs import best_run, run_leaderboard as _leaderboard, run_rows
-from shoplens.plans.common import silver_from_source, store
-from shoplens.plans.history import scoped_name
+from shoplens.plans.common import scoped_name, silver_from_source, store
 from shoplens.schema import EVENT_COLUMNS
 from shoplens.sources.tables import read_source
 
@@ -409,16 +407,24 @@ def record_model_runs(spark: SparkSession, root: str) -> DataFrame:
     return s.read(table)
 
 
-def run_leaderboard(spark: SparkSession, root: str, experiment: str = REVENUE_EXPERIMENT) -> DataFrame:
-    """Runs of one experiment with rmse and model, best first."""
-    return _leaderboard(read_source(spark, root, "model_runs"), experiment)
+def _runs(spark: SparkSession, root: str, recorded: bool) -> DataFrame:
+    if recorded:
+        return store(spark).read(runs_table(spark, root))
+    return read_source(spark, root, "model_runs")
 
 
-def best_model(spark: SparkSession, root: str, experiment: str = REVENUE_EXPERIMENT) -> DataFrame:
-    """The run with the lowest rmse in an experiment (runs without one last)."""
-    return best_run(read_source(spark, root, "model_runs"), experiment)
+def run_leaderboard(
+    spark: SparkSession, root: str, experiment: str = REVENUE_EXPERIMENT, recorded: bool = False
+) -> DataFrame:
+    """Runs of one experiment with rmse and model, best first.
+
+    With ``recorded``, the runs that this library's model jobs have recorded count too.
+    """
+    return _leaderboard(_runs(spark, root, recorded), experiment)
 
 
-def event_feature_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Silver with model features (used by feature comparisons)."""
-    return event_features(silver_from_source(spark, root))
+def best_model(
+    spark: SparkSession, root: str, experiment: str = REVENUE_EXPERIMENT, recorded: bool = False
+) -> DataFrame:
+    """The run with the lowest rmse in an experiment (runs without one last)."""
+    return best_run(_runs(spark, root, recorded), experiment)

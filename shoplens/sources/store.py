@@ -87,6 +87,11 @@ class TableStore:
             raise FileNotFoundError(f"no committed snapshot of table {name!r}")
         return snap.path
 
+    def size_bytes(self, name: str) -> int:
+        """Bytes that the files of the current snapshot take up."""
+        fs, hpath = self._fs_and_path(self.path(name))
+        return fs.getContentSummary(hpath).getLength()
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -122,10 +127,12 @@ class TableStore:
         writer.parquet(target)
         return target
 
-    def append(self, df: DataFrame, name: str) -> str:
+    def append(
+        self, df: DataFrame, name: str, partition_by: list[str] | tuple[str, ...] = ()
+    ) -> str:
         """Add the rows of ``df`` to the current snapshot (a new one if none)."""
         snap = self.current(name)
         if snap is None:
-            return self.replace(df, name)
-        df.write.mode("append").parquet(snap.path)
+            return self.replace(df, name, partition_by)
+        df.write.mode("append").partitionBy(*partition_by).parquet(snap.path)
         return snap.path

@@ -22,12 +22,8 @@ from pyspark.sql import types as T
 
 from shoplens.functions.columns import cents_to_money, to_cents, utc_date
 from shoplens.operators.cleaning import dedupe_by_key, silver_filter
-from shoplens.plans.common import store
-from shoplens.plans.history import (
-    applied_through,
-    merge_batch,
-    scoped_name,
-)
+from shoplens.plans.common import scoped_name, store
+from shoplens.plans.history import applied_through, merge_batch
 from shoplens.schema import (
     EVENT_COLUMNS,
     EVENT_FILES_SCHEMA,

@@ -26,7 +26,7 @@ def test_top_k_avoids_a_global_sort(spark):
 def test_type_filter_prunes_partitions(spark):
     root = data_dir("sf0.01")
     layers.partitioned_silver(spark, root)
-    df = layers.read_partitioned_silver(spark).filter(F.col("event_type") == "purchase")
+    df = layers.read_partitioned_silver(spark, root).filter(F.col("event_type") == "purchase")
     plan = executed_plan(df)
     assert "PartitionFilters: [isnotnull(event_type" in plan
 
