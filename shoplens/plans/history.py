@@ -22,6 +22,8 @@ from shoplens.schema import (
     LOAD_PAYLOAD_COLUMNS,
     LOAD_STAMP_COLUMNS,
 )
+from shoplens.sources.csv_lines import parse_event_lines
+from shoplens.sources.store import WHOLE, days_in
 from shoplens.sources.tables import read_clickstream, read_source
 
 #: Stored load histories, by the job that writes them.
@@ -98,14 +100,23 @@ def merge_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     return inc.upsert(target.select(*EVENT_COLUMNS), batch, EVENT_KEY)
 
 
+def apply_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> None:
+    """Upsert one reduced batch into stored ``table``, rewriting only the days it holds.
+
+    The event time is part of the key, so rows of other days cannot match.
+    """
+    s = store(spark)
+    touched = s.read_days(table, EVENT_SCHEMA, days_in(batch))
+    s.replace_days(merge_batch(touched, batch), table, tag=f"batch{batch_id}")
+
+
 def merge_event_updates(spark: SparkSession, root: str, batch_id: int = 1) -> DataFrame:
     """Store clickstream as a table and upsert one update batch into it."""
     s = store(spark)
     table = scoped_name("events_merged", root)
-    s.replace(read_clickstream(spark, root), table, tag="batch0")
-    merged = merge_batch(s.read(table), update_batch(spark, root, batch_id))
-    s.replace(merged, table, tag=f"batch{batch_id}")
-    return s.read(table)
+    s.replace_days(read_clickstream(spark, root), table)
+    apply_batch(spark, table, update_batch(spark, root, batch_id), batch_id)
+    return s.read_days(table, EVENT_SCHEMA)
 
 
 def batch_ids(spark: SparkSession, root: str) -> list[int]:
@@ -121,11 +132,11 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
 
 
 def applied_through(spark: SparkSession, table: str) -> int | None:
-    """Last batch applied to ``table``, read from its current snapshot's tag."""
+    """Last batch applied to ``table``, read from its newest snapshot's tag (0: none yet)."""
     snap = store(spark).current(table)
-    if snap is None or not snap.tag or not snap.tag.startswith("batch"):
+    if snap is None:
         return None
-    return int(snap.tag[len("batch"):])
+    return 0 if snap.tag == WHOLE else int(snap.tag.removeprefix("batch"))
 
 
 def apply_update_batches(
@@ -136,22 +147,21 @@ def apply_update_batches(
     The table's snapshots are tagged with the last batch they include, so the
     record of applied batches commits atomically with the data. A rerun
     starts after the newest committed batch; a finished run changes nothing.
-    ``stop_after`` ends the run after that batch (to exercise resuming).
+    ``stop_after`` ends the run after that batch; the next run goes on from there.
     """
     s = store(spark)
     table = scoped_name("events_updated", root)
     done = applied_through(spark, table)
     if done is None:
-        s.replace(read_clickstream(spark, root), table, tag="batch0")
+        s.replace_days(read_clickstream(spark, root), table)
         done = 0
     for b in batch_ids(spark, root):
         if b <= done:
             continue
-        merged = merge_batch(s.read(table), update_batch(spark, root, b))
-        s.replace(merged, table, tag=f"batch{b}")
+        apply_batch(spark, table, update_batch(spark, root, b), b)
         if stop_after is not None and b >= stop_after:
             break
-    return s.read(table).select(*EVENT_COLUMNS)
+    return s.read_days(table, EVENT_SCHEMA)
 
 
 # -- load-stamped history -----------------------------------------------------------
@@ -291,42 +301,40 @@ def restated_daily_sales(spark: SparkSession, root: str) -> DataFrame:
 
 # -- incremental silver ------------------------------------------------------------------
 def merge_into_silver(silver: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Silver over old and new rows, recomputing only the keys the new rows touch.
+    """Silver over old and new rows.
 
     The survivor rule takes a minimum, so the survivor of (old survivor plus
     new rows) is the survivor of all rows ever seen: re-merging the same rows
     changes nothing.
     """
     candidates = new_rows.filter(silver_filter(new_rows)).select(*EVENT_COLUMNS)
-    touched = candidates.select(*[F.col(k).alias(f"_n_{k}") for k in EVENT_KEY]).distinct()
-    cond = None
-    for k in EVENT_KEY:
-        c = silver[k].eqNullSafe(touched[f"_n_{k}"])
-        cond = c if cond is None else cond & c
-    untouched = silver.join(touched, on=cond, how="left_anti")
-    affected = silver.join(touched, on=cond, how="left_semi")
-    recomputed = dedupe_by_key(affected.unionByName(candidates), EVENT_KEY)
-    return untouched.unionByName(recomputed)
+    return dedupe_by_key(silver.unionByName(candidates), EVENT_KEY)
 
 
 def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge newly parsed event files into stored silver; processed files are recorded."""
-    from shoplens.sources.csv_lines import parse_event_lines
+    """Merge newly parsed event files into stored silver; processed files are recorded.
 
+    New files are parsed once into a stored table. Only the days that they hold
+    are read from silver and rewritten. After a stop before the files are
+    recorded, a rerun merges the same rows again, which changes nothing.
+    """
     s = store(spark)
     table = scoped_name("silver_incremental", root)
+    arrived = scoped_name("silver_incremental_rows", root)
     files_log = scoped_name("silver_incremental_files", root)
     if not s.has(table):
-        s.replace(silver_layer(read_clickstream(spark, root)), table, tag="seed")
+        s.replace_days(silver_layer(read_clickstream(spark, root)).select(*EVENT_COLUMNS), table)
     lines = read_source(spark, root, "event_files")
     if s.has(files_log):
-        done = s.read(files_log).select("file_name").distinct()
-        lines = lines.join(done, on="file_name", how="left_anti")
-    parsed = parse_event_lines(lines)
-    new_rows = parsed.filter(F.col("valid")).select(*EVENT_COLUMNS)
-    s.replace(merge_into_silver(s.read(table), new_rows), table)
-    s.append(lines.select("file_name").distinct(), files_log)
-    return s.read(table).select(*EVENT_COLUMNS)
+        lines = lines.join(s.read(files_log), on="file_name", how="left_anti")
+    if not lines.isEmpty():
+        s.replace(parse_event_lines(lines).select("file_name", "valid", *EVENT_COLUMNS), arrived)
+        parsed = s.read(arrived)
+        new_rows = parsed.filter(F.col("valid"))
+        touched = s.read_days(table, EVENT_SCHEMA, days_in(new_rows))
+        s.replace_days(merge_into_silver(touched, new_rows), table, tag="files")
+        s.append(parsed.select("file_name").distinct(), files_log)
+    return s.read_days(table, EVENT_SCHEMA)
 
 
 # -- reference SQL (DuckDB) stating what the history jobs return -----------------------

@@ -12,6 +12,10 @@ commit). Consequences:
 * a snapshot's tag records what it contains (for instance the last update
   batch applied), which makes resuming after a stop exact.
 
+A table of events may be kept by day: a snapshot then has one folder for each UTC
+day of ``event_time`` and may hold just the days that changed. Each day is read from
+the newest snapshot that has it, so an update of a few days leaves the other files alone.
+
 Old snapshots are left in place for as-of inspection; removing them is a
 storage retention decision outside these jobs.
 """
@@ -19,12 +23,31 @@ storage retention decision outside these jobs.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shoplens.functions.columns import utc_date
 
 _SNAPSHOT = re.compile(r"^v(\d{8})(?:-(.+))?$")
 
+DAY = "event_day"
+#: Tag of a snapshot that holds every day of its table.
+WHOLE = "whole"
+
+
+def event_day() -> Column:
+    """Name of the day folder of a row; events without a time have one of their own."""
+    return F.coalesce(utc_date("event_time").cast("string"), F.lit("none")).alias(DAY)
+
+
+def days_in(events: DataFrame) -> set[str]:
+    """The day folders that ``events`` belong to (at most one for each calendar day)."""
+    return {row[DAY] for row in events.select(event_day()).distinct().collect()}
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -136,3 +159,34 @@ class TableStore:
             return self.replace(df, name, partition_by)
         df.write.mode("append").partitionBy(*partition_by).parquet(snap.path)
         return snap.path
+
+    # -- tables kept by day -------------------------------------------------
+    def replace_days(self, events: DataFrame, name: str, tag: str = WHOLE) -> str:
+        """Replace the days that ``events`` hold; with tag ``WHOLE``, the whole table.
+
+        Rows are first gathered by day into files of about equal size; a day
+        with many rows is split over several tasks.
+        """
+        by_day = events.select("*", event_day()).hint("rebalance", F.col(DAY))
+        return self.replace(by_day, name, [DAY], tag)
+
+    def day_folders(self, name: str) -> dict[str, str]:
+        """The newest folder of each day."""
+        folders: dict[str, str] = {}
+        for snap in self.snapshots(name):
+            if snap.tag == WHOLE:
+                folders = {}
+            for entry in self.list_dir(snap.path):
+                if entry.startswith(f"{DAY}="):
+                    folders[entry.removeprefix(f"{DAY}=")] = f"{snap.path}/{entry}"
+        return folders
+
+    def read_days(self, name: str, schema: T.StructType, days: Collection[str] | None = None) -> DataFrame:
+        """The table's events, or those of some days only."""
+        folders = self.day_folders(name)
+        return self.read_folders([f for day, f in folders.items() if days is None or day in days], schema)
+
+    def read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)

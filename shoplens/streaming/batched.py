@@ -11,6 +11,7 @@ batch compare itself with the output of earlier batches only.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -21,32 +22,47 @@ _BATCH = re.compile(r"^b(\d{12})$")
 
 
 class BatchedTable:
-    """A table made of one folder per streaming micro-batch."""
+    """A table made of one folder per streaming micro-batch.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    With ``by_day`` each of these has a folder for each day of its events, and
+    :meth:`read` can be limited to some days.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, by_day: bool = False):
         self.spark = spark
         self.store = TableStore(spark, root)
         self.schema = schema
+        self.by_day = by_day
+        self._earlier: dict[str, dict[str, str]] = {}
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        self.store.replace(df, f"b{batch_id:012d}")
+        write = self.store.replace_days if self.by_day else self.store.replace
+        write(df, f"b{batch_id:012d}")
 
     def has(self, batch_id: int) -> bool:
         return self.store.has(f"b{batch_id:012d}")
 
-    def batch_paths(self, below: int | None = None) -> list[str]:
-        paths = []
-        for entry in sorted(self.store.list_dir(self.store.root)):
-            match = _BATCH.match(entry)
-            if not match or (below is not None and int(match.group(1)) >= below):
+    def _folders(self, batch: str) -> dict[str, str]:
+        if self.by_day:
+            return self.store.day_folders(batch)
+        snap = self.store.current(batch)
+        return {"": snap.path} if snap else {}
+
+    def read(self, below: int | None = None, days: Collection[str] | None = None) -> DataFrame:
+        """All batches, or those before batch ``below``; of these, all ``days`` or some.
+
+        Batches before the running one no longer change, so each is listed once.
+        """
+        folders = []
+        for batch in sorted(filter(_BATCH.match, self.store.list_dir(self.store.root))):
+            if below is None:
+                found = self._folders(batch)
+            elif int(batch[1:]) < below:
+                found = self._earlier.get(batch) or self._earlier.setdefault(batch, self._folders(batch))
+            else:
                 continue
-            snap = self.store.current(entry)
-            if snap is not None:
-                paths.append(snap.path)
-        return paths
-
-    def read(self, below: int | None = None) -> DataFrame:
-        paths = self.batch_paths(below)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            folders += [folder for day, folder in found.items() if days is None or day in days]
+        return self.store.read_folders(folders, self.schema)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.store.read_folders(list(self._folders(f"b{batch_id:012d}").values()), self.schema)

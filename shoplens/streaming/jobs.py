@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 
 from shoplens.functions.columns import cents_to_money, to_cents, utc_date
 from shoplens.operators.cleaning import dedupe_by_key, silver_filter
+from shoplens.operators.incremental import latest_per_key
 from shoplens.plans.common import scoped_name, store
-from shoplens.plans.history import applied_through, merge_batch
+from shoplens.plans.history import applied_through, apply_batch, merge_batch
 from shoplens.schema import (
     EVENT_COLUMNS,
     EVENT_FILES_SCHEMA,
@@ -33,6 +34,7 @@ from shoplens.schema import (
 )
 from shoplens.session import checkpoint_path, output_path, output_root
 from shoplens.sources.csv_lines import parse_event_lines
+from shoplens.sources.store import days_in
 from shoplens.sources.tables import read_clickstream
 from shoplens.streaming.batched import BatchedTable
 
@@ -137,9 +139,7 @@ def stream_ingest_event_files(
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("file_name", "line_no", "line")
         parsed_table.write(parse_event_lines(lines), batch_id)
-        this_batch = spark.read.schema(PARSED_SCHEMA).parquet(
-            parsed_table.store.path(f"b{batch_id:012d}")
-        )
+        this_batch = parsed_table.read_batch(batch_id)
         raw_table.write(this_batch.filter(F.col("valid")).select(*EVENT_COLUMNS), batch_id)
         quarantine.write(
             this_batch.filter(~F.col("valid")).select("file_name", "line_no", "reason"), batch_id
@@ -153,11 +153,14 @@ def stream_ingest_event_files(
 
 
 # -- clickstream -> silver (first row per key in stream order) ---------------------------
-def _new_silver_rows(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Rows of this micro-batch that start a new event key, first in stream order."""
+def _new_silver_rows(batch: DataFrame, silver: BatchedTable, batch_id: int) -> DataFrame:
+    """Rows of this micro-batch that start a new event key, first in stream order.
+
+    Only the days in the micro-batch can hold its keys, so only these are read.
+    """
     rows = batch.filter(silver_filter(batch))
     first = dedupe_by_key(rows, EVENT_KEY, _order(rows))
-    seen_keys = seen.select(*[F.col(k).alias(f"_s_{k}") for k in EVENT_KEY])
+    seen_keys = silver.read(below=batch_id, days=days_in(rows)).select(*[F.col(k).alias(f"_s_{k}") for k in EVENT_KEY])
     cond = None
     for k in EVENT_KEY:
         c = first[k].eqNullSafe(seen_keys[f"_s_{k}"])
@@ -174,10 +177,10 @@ def stream_build_silver(
 ) -> DataFrame:
     """Keep the first row of every event key, however late its repeats arrive."""
     base = output_path(spark, scoped_name("stream_silver", root))
-    silver = BatchedTable(spark, f"{base}/silver", EVENT_SCHEMA)
+    silver = BatchedTable(spark, f"{base}/silver", EVENT_SCHEMA, by_day=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        silver.write(_new_silver_rows(batch, silver.read(below=batch_id)), batch_id)
+        silver.write(_new_silver_rows(batch, silver, batch_id), batch_id)
 
     stream = read_stream(
         spark, source or source_glob(root, "clickstream"), EVENT_SCHEMA, max_files_per_trigger
@@ -211,7 +214,7 @@ def stream_daily_sales(
     type and batch), rewritten as a new snapshot after every batch.
     """
     base = output_path(spark, scoped_name("stream_daily_sales", root))
-    silver = BatchedTable(spark, f"{base}/silver", EVENT_SCHEMA)
+    silver = BatchedTable(spark, f"{base}/silver", EVENT_SCHEMA, by_day=True)
     deltas = BatchedTable(spark, f"{base}/deltas", DELTA_SCHEMA)
     s = store(spark)
     gold_table = scoped_name("stream_gold_daily_sales", root)
@@ -223,9 +226,8 @@ def stream_daily_sales(
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        silver.write(_new_silver_rows(batch, silver.read(below=batch_id)), batch_id)
-        new_rows = spark.read.schema(EVENT_SCHEMA).parquet(silver.store.path(f"b{batch_id:012d}"))
-        delta = new_rows.groupBy(
+        silver.write(_new_silver_rows(batch, silver, batch_id), batch_id)
+        delta = silver.read_batch(batch_id).groupBy(
             utc_date("event_time").alias("event_date"), F.col("event_type")
         ).agg(F.count(F.lit(1)).alias("events"), F.sum(to_cents("price")).alias("cents"))
         deltas.write(delta, batch_id)
@@ -258,20 +260,17 @@ def stream_merge_event_updates(
     returned rows only, and stored when it closes. New rows for a batch that is
     already stored raise an error.
     """
-    from shoplens.operators.incremental import latest_per_key
-
     base = output_path(spark, scoped_name("stream_updates", root))
     staging = BatchedTable(spark, f"{base}/staging", EVENT_UPDATES_SCHEMA)
     s = store(spark)
     table = scoped_name("events_stream_updated", root)
 
     if applied_through(spark, table) is None:
-        s.replace(read_clickstream(spark, root), table, tag="batch0")
+        s.replace_days(read_clickstream(spark, root), table)
 
-    def with_batch(b: int) -> DataFrame:
+    def arrived(b: int) -> DataFrame:
         rows = staging.read().filter(F.col("batch_id") == F.lit(b))
-        batch = latest_per_key(rows, EVENT_KEY, "update_id").select(*EVENT_COLUMNS)
-        return merge_batch(s.read(table), batch)
+        return latest_per_key(rows, EVENT_KEY, "update_id").select(*EVENT_COLUMNS)
 
     def waiting() -> list[int]:
         done = applied_through(spark, table)
@@ -286,7 +285,7 @@ def stream_merge_event_updates(
                 raise ValueError(f"rows arrived for update batch {late[0].batch_id}, which is already applied")
         staging.write(batch.select(*[f.name for f in EVENT_UPDATES_SCHEMA.fields]), batch_id)
         for b in waiting()[:-1]:
-            s.replace(with_batch(b), table, tag=f"batch{b}")
+            apply_batch(spark, table, arrived(b), b)
 
     stream = read_stream(
         spark,
@@ -295,9 +294,9 @@ def stream_merge_event_updates(
         max_files_per_trigger,
     )
     run_available(stream, "stream_merge_event_updates", root, handle, stop_after_batch)
+    events = s.read_days(table, EVENT_SCHEMA)
     still_open = waiting()
-    result = with_batch(still_open[-1]) if still_open else s.read(table)
-    return result.select(*EVENT_COLUMNS)
+    return merge_batch(events, arrived(still_open[-1])) if still_open else events
 
 
 __all__ = [
