@@ -15,9 +15,11 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
     DecisionTreeRegressor,
     LinearRegression,
     LinearRegressionModel,
+    RandomForestRegressionModel,
     RandomForestRegressor,
 )
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +29,7 @@ from shoplens.functions.columns import is_weekend, utc_day_of_week, utc_hour
 from shoplens.functions.hashing import split_label
 from shoplens.operators.layers import daily_sales
 from shoplens.operators.runs import best_run, run_leaderboard as _leaderboard, run_rows
-from shoplens.plans.common import scoped_name, silver_from_source, store
+from shoplens.plans.common import gold_from_source, scoped_name, silver_from_source, store
 from shoplens.schema import EVENT_COLUMNS
 from shoplens.sources.tables import read_source
 
@@ -120,7 +122,7 @@ def record_runs(spark: SparkSession, root: str, rows: DataFrame) -> None:
     store(spark).append(rows, runs_table(spark, root))
 
 
-def _now() -> Column:
+def now() -> Column:
     """The time at which this is called, as a literal (not the time a query runs)."""
     return F.lit(dt.datetime.now(dt.timezone.utc))
 
@@ -146,9 +148,9 @@ def price_linear_regression(spark: SparkSession, root: str) -> DataFrame:
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     features = ["hour", "day_of_week"]
-    started = _now()
+    started = now()
     model = fit_linear(train, features, "price")
-    ended = _now()
+    ended = now()
     path = model_path(spark, root, "price_linear_regression")
     model.write().overwrite().save(path)
     scored = model.transform(_assembled(test, features))
@@ -182,6 +184,14 @@ def price_linear_regression(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+#: Classes that load the saved revenue models.
+REVENUE_MODELS = {
+    "LinearRegression": LinearRegressionModel,
+    "DecisionTree": DecisionTreeRegressionModel,
+    "RandomForest": RandomForestRegressionModel,
+}
+
+
 def _revenue_estimators() -> dict:
     return {
         "LinearRegression": LinearRegression(
@@ -212,9 +222,9 @@ def _compared_models(spark: SparkSession, root: str) -> DataFrame:
     test_v = _assembled(test, ["total_events"])
     parts = []
     for name, estimator in _revenue_estimators().items():
-        started = _now()
+        started = now()
         model = estimator.fit(train_v)
-        ended = _now()
+        ended = now()
         path = model_path(spark, root, f"revenue_{name}")
         model.write().overwrite().save(path)
         scored = model.transform(test_v)
@@ -258,6 +268,24 @@ def revenue_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return _compared_models(spark, root).select("model", "rmse", "n_train", "n_test")
 
 
+def select_revenue_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train and record the revenue models, then score all daily sales with the best of them.
+
+    The winner is read back from the runs table, among the runs of this call,
+    and its model is loaded from where that run says it was saved.
+    """
+    saved = _compared_models(spark, root).select(F.col("_artifact").alias("artifact_uri"))
+    runs = _runs(spark, root, recorded=True).join(saved, "artifact_uri", "left_semi")
+    winner = best_run(runs, REVENUE_EXPERIMENT).first()
+    path = runs.filter(F.col("run_id") == winner.run_id).first().artifact_uri
+    model = REVENUE_MODELS[winner.model].load(path)
+    gold = gold_from_source(spark, root)
+    features = VectorAssembler(inputCols=["total_events"], outputCol="features")
+    return model.transform(features.transform(gold)).select(
+        *gold.columns, F.lit(winner.run_id).alias("run_id"), F.lit(winner.model).alias("model"), "prediction"
+    )
+
+
 def _score_held_out(spark: SparkSession, root: str, name: str) -> DataFrame:
     train, test = _revenue_split(spark, root)
     model = _revenue_estimators()[name].fit(_assembled(train, ["total_events"]))
@@ -286,9 +314,9 @@ def revenue_forest_saved_model(spark: SparkSession, root: str) -> DataFrame:
             ),
         ]
     )
-    started = _now()
+    started = now()
     fitted = pipeline.fit(train)
-    ended = _now()
+    ended = now()
     path = model_path(spark, root, "revenue_forest_pipeline")
     fitted.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
@@ -324,9 +352,9 @@ def weekend_feature_comparison(spark: SparkSession, root: str) -> DataFrame:
     test = rows.filter(F.col("split") == "test")
     parts = []
     for features in (["hour", "day_of_week"], ["hour", "day_of_week", "is_weekend"]):
-        started = _now()
+        started = now()
         model = fit_linear(train, features, "price")
-        ended = _now()
+        ended = now()
         scored = model.transform(_assembled(test, features))
         parts.append(
             scored.agg(rmse_of(scored, "price").alias("rmse")).select(
