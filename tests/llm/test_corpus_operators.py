@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -204,6 +205,23 @@ def test_spot_signatures(docs, empty):
     assert spot_signatures.with_fingerprint(empty).count() == 0
 
 
+def test_spot_signatures_cover_texts_of_any_language(spark):
+    # Invented words: a language of its own, and a table without common words.
+    rng = np.random.default_rng(3)
+    running = [" ".join(w for k in rng.integers(0, 5000, 60) for w in (f"wort{k}", "ja", "ne")[: 1 + k % 3]) for _ in range(50)]
+    table = [f"cell{k}" for k in range(300)]
+    late = table[:200] + [f"other{k}" for k in range(100)]
+    short = ["one two three", "one two four"]
+    rows = [(t,) for t in [*running, " ".join(table), " ".join(late), *short, "ja ne " * 200, "ja ne " * 200 + "ja ja"]]
+    docs = spark.createDataFrame(rows, "text string")
+    assert {zlib.crc32(b"ja"), zlib.crc32(b"ne")} <= set(spot_signatures.common_words(docs).tolist())
+    found = {r["text"]: spot_signatures.signature_set(r["fingerprint"]) for r in spot_signatures.with_fingerprint(docs).collect()}
+    assert len(found[" ".join(table)]) >= 300 / spot_signatures.WINDOW
+    assert 0.3 < spot_signatures.jaccard(found[" ".join(table)], found[" ".join(late)]) < 0.7
+    assert spot_signatures.jaccard(found[short[0]], found[short[1]]) < 1
+    assert spot_signatures.jaccard(found[rows[-2][0]], found[rows[-1][0]]) < 1
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     turns = [("user", "hi"), ("assistant", None), (None, "more"), ("assistant", "done")]
     logged = {1: turns[:2], 2: turns, 3: turns[:3], 4: turns, 5: [("user", "other")], 6: turns[1:]}
