@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import checkpointed, shuffle_width, whole_text
+from shoplens.llm.common import checkpointed, shuffle_width, stored, whole_text
 from shoplens.llm.components import connected_components
 from shoplens.sources.tables import read_source
 
@@ -193,13 +193,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the smallest id.
+    """``docs`` with exactly one row of each near-duplicate group, that with the smallest id.
 
-    Rows without an id are kept, as none can be told from another.
+    Rows without an id come last, and rows with equal ids in any order. Rows are told apart
+    by a key of their own, so ids may be missing or repeated.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-texts")
+    order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), "_row")
+    groups = near_duplicate_groups(keyed.select(order.alias("_order"), text_col), "_order", text_col)
+    dropped = groups.where("_order._row != component_id._row").select("_order._row")
+    return keyed.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def document_simhashes(spark: SparkSession, root: str) -> DataFrame:

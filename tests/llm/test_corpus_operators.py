@@ -140,6 +140,14 @@ def test_near_duplicate_groups_match_brute_force(spark, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_without_or_with_repeated_ids_leave_one_row_each(spark):
+    copied, clean, unnamed = prose(11, 60), prose(12, 60), prose(13, 60)
+    rows = [(1, copied), (2, copied), (2, clean), (None, unnamed), (None, unnamed), (5, prose(14, 60)), (5, prose(14, 60))]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
+    found = Counter((r["doc_id"], r["text"]) for r in drop_near_duplicates(docs).collect())
+    assert found == Counter([(1, copied), (2, clean), (None, unnamed), (5, prose(14, 60))])
+
+
 def test_packing_places_every_token_once(docs, empty):
     tokenizer = library("byte_bpe_50k.json")
     ids = {r["doc_id"]: [*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 0] for r in docs.collect()}
