@@ -60,3 +60,17 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word of a binary array; equal words have equal hashes everywhere."""
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    data = np.frombuffer(words.buffers()[2] or b"\0", np.uint8)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    hashes = sizes.astype(np.uint64)
+    left, k = np.flatnonzero(sizes), 0
+    while len(left):
+        hashes[left] = hashes[left] * BASE + data[starts[left] + k]
+        k += 1
+        left = left[sizes[left] > k]
+    return mixed(hashes)
