@@ -3,11 +3,11 @@
 Phrase counts are read from a suffix tree that is cut at the longest phrase and built in
 pieces that fit in memory:
 
-1. Every task counts the words and the two-word prefixes of its text. Prefixes that are
-   too rare to begin a phrase are left out from here on.
+1. Spark counts the words, then the two-word prefixes made of frequent words. Prefixes that
+   are too rare to begin a phrase are left out from here on.
 2. The other prefixes are put into groups, each with about as many suffixes as the memory
    budget allows; a prefix with more than that is spread over several groups by its next word.
-3. A second run over the text sends each suffix, cut at the longest phrase and at the first
+3. A last run over the text sends each suffix, cut at the longest phrase and at the first
    rare prefix inside it, to the group of its own prefix. There the sorted suffixes are the
    leaves of a subtree, and the total of the leaves under a node is the count of its phrase.
 
@@ -34,29 +34,66 @@ SCALE = 2_000_000
 CONTAINED = 80
 #: Suffixes in a group.
 GROUP_SUFFIXES = 1_000_000
-#: Most prefixes (12 bytes each) that are sent to the executors; with more, suffixes are grouped by hash alone.
+#: Most words or prefixes (12 bytes each) that are sent to the executors. With more, none is left out
+#: as rare before the suffixes are counted, and suffixes are grouped by key alone.
 MOST_PREFIXES = 8_000_000
 MARK = b"\xff"  # no UTF-8 text has this byte
 TO_PIECES = byte_table(b"\t", b".,;:!?\n\x0b\x0c\r", MARK[0])
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 1 << 20
+#: Most rows that a task hands to Spark at a time.
+BATCH_ROWS = 1 << 16
 
 
 class Slice:
-    """Some texts of one language as numbered words, with marks between the pieces."""
+    """Some texts of one language as numbered words, with marks between the pieces.
+
+    Every word and every pair of words has a 64-bit key, the same in all tasks; keys of
+    different languages differ.
+    """
 
     def __init__(self, lang: str, texts: list[bytes]):
         split = [[*text.translate(TO_PIECES).replace(MARK, b" \xff ").split(), MARK] for text in texts]
         self.lang = lang
         self.words, self.distinct = numbered(split)
         self.mark = self.distinct.index(MARK).as_py()
-        hashes = word_hashes(self.distinct)
-        self.next_hash = hashes[np.r_[self.words[1:], self.mark]]
-        own = word_hashes(pa.array([lang.encode()], pa.binary()))
-        self.prefixes = mixed((hashes[self.words] * BASE + self.next_hash) ^ own)
+        self.word_keys = mixed(word_hashes(self.distinct) ^ word_hashes(pa.array([lang.encode()], pa.binary())))
+        self.next_keys = self.word_keys[np.r_[self.words[1:], self.mark]]
+        self.prefixes = mixed(self.word_keys[self.words] * BASE + self.next_keys)
         inside = self.words != self.mark
         self.pairs = inside & np.r_[inside[1:], False]
 
 
+class Known:
+    """A set of keys, or all keys if there are too many to hold."""
+
+    def __init__(self, keys: np.ndarray | None):
+        self.keys = keys
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is in the set, and its place."""
+        if self.keys is None or not len(self.keys):
+            return np.full(len(keys), self.keys is None), np.zeros(len(keys), int)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.keys[place] == keys, place
+
+
+class PrefixGroups(Known):
+    """The group of each frequent prefix: consecutive keys share one until it is full."""
+
+    def __init__(self, keys: np.ndarray | None, counts: np.ndarray | None, total: int, budget: int):
+        order = None if keys is None else np.argsort(keys)
+        super().__init__(None if keys is None else keys[order])
+        self.n_groups = 1 + total // budget
+        self.bounds = None if keys is None else np.r_[0, np.cumsum(counts[order]) // budget].astype(np.int32)
+
+    def group(self, prefixes: np.ndarray, places: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """Groups by prefix; one that fills several is spread over them by its third word."""
+        if self.keys is None:
+            return (prefixes % np.uint64(self.n_groups)).astype(np.int32)
+        first, last = self.bounds[places], self.bounds[places + 1]
+        return first + (third % (last - first + 1).astype(np.uint64)).astype(np.int32)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
     for batch in batches:
         langs = batch.column("lang").dictionary_encode()
@@ -67,54 +104,39 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
                 yield Slice(lang, texts[start:end])
 
 
-def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of three kinds: a word's count, a two-word prefix's count (by hash), all words."""
+def in_batches(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for start in range(0, rows.num_rows, BATCH_ROWS):
+        yield rows.slice(start, BATCH_ROWS)
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's count, and one of all words without a ``word``."""
     for part in text_slices(batches):
         counts = np.bincount(part.words, minlength=len(part.distinct))
         counts[part.mark] = 0
         words = np.flatnonzero(counts)
-        prefixes, n = np.unique(part.prefixes[part.pairs], return_counts=True)
-        yield pa.record_batch(
+        yield from in_batches(pa.record_batch(
             [
-                pa.array([part.lang] * (len(words) + len(n) + 1), pa.string()),
-                pa.concat_arrays([part.distinct.take(pa.array(words)).cast(pa.string()), pa.nulls(len(n) + 1, pa.string())]),
-                pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(prefixes.view(np.int64)), pa.nulls(1, pa.int64())]),
-                pa.array(np.r_[counts[words], n, counts.sum()]),
+                pa.array([part.lang] * (len(words) + 1), pa.string()),
+                pa.concat_arrays([part.distinct.take(pa.array(words)).cast(pa.string()), pa.nulls(1, pa.string())]),
+                pa.array(np.r_[part.word_keys[words], np.uint64(0)].view(np.int64)),
+                pa.array(np.r_[counts[words], counts.sum()]),
             ],
-            ["lang", "word", "prefix", "n"],
-        )
+            ["lang", "word", "key", "n"],
+        ))
 
 
-class PrefixGroups:
-    """The group of each frequent prefix: consecutive hashes share one until it is full."""
-
-    def __init__(self, hashes: np.ndarray | None, counts: np.ndarray | None, total: int, budget: int):
-        self.n_groups = 1 + total // budget
-        self.hashes = hashes
-        if hashes is not None:
-            order = np.argsort(hashes)
-            self.hashes = hashes[order]
-            self.bounds = np.r_[0, np.cumsum(counts[order]) // budget].astype(np.int32)
-
-    def alive(self, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each prefix is frequent, and its place."""
-        if self.hashes is None:
-            return np.ones(len(prefixes), bool), np.zeros(len(prefixes), int)
-        if not len(self.hashes):
-            return np.zeros(len(prefixes), bool), np.zeros(len(prefixes), int)
-        place = np.minimum(np.searchsorted(self.hashes, prefixes), len(self.hashes) - 1)
-        return self.hashes[place] == prefixes, place
-
-    def group(self, prefixes: np.ndarray, places: np.ndarray, third: np.ndarray) -> np.ndarray:
-        if self.hashes is None:
-            return (prefixes % np.uint64(self.n_groups)).astype(np.int32)
-        first, last = self.bounds[places], self.bounds[places + 1]
-        return first + (third % (last - first + 1).astype(np.uint64)).astype(np.int32)
+def count_prefixes(batches: Iterator[pa.RecordBatch], words: Known) -> Iterator[pa.RecordBatch]:
+    """Counts of two-word prefixes of frequent words, by key."""
+    for part in text_slices(batches):
+        frequent = words.find(part.word_keys)[0][part.words]
+        keys, n = np.unique(part.prefixes[part.pairs & frequent & np.r_[frequent[1:], False]], return_counts=True)
+        yield from in_batches(pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"]))
 
 
 def cut_suffixes(part: Slice, groups: PrefixGroups, max_words: int) -> pa.RecordBatch | None:
     """Distinct suffixes that begin with a frequent prefix, with their counts and groups."""
-    alive, place = groups.alive(part.prefixes)
+    alive, place = groups.find(part.prefixes)
     alive &= part.pairs
     at = np.flatnonzero(alive)
     if not len(at):
@@ -128,7 +150,7 @@ def cut_suffixes(part: Slice, groups: PrefixGroups, max_words: int) -> pa.Record
     ranked = np.stack([c[order] for c in columns])
     starts = np.flatnonzero(np.r_[True, (ranked[:, 1:] != ranked[:, :-1]).any(axis=0)])
     chosen = at[order][starts]
-    third = part.next_hash[np.minimum(chosen + 1, len(alive) - 1)]
+    third = part.next_keys[np.minimum(chosen + 1, len(alive) - 1)]
     names = pa.concat_arrays([part.distinct, pa.array([b""], pa.binary())])
     return pa.record_batch(
         [
@@ -177,6 +199,10 @@ def subtree_totals(max_words: int, min_count: int):
     return totals
 
 
+def keys_of(df: DataFrame) -> np.ndarray:
+    return df.toArrow().column("key").to_numpy().view(np.uint64)
+
+
 def phrase_counts(
     docs: DataFrame,
     max_words: int = MAX_WORDS,
@@ -195,16 +221,23 @@ def phrase_counts(
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), whole_text(text_col).alias("text"))
-    counted = texts.mapInArrow(count_prefixes, "lang string, word string, prefix long, n long")
-    counted = counted.groupBy("lang", "word", "prefix").agg(F.sum("n").alias("n"))
-    whole = F.col("word").isNull() & F.col("prefix").isNull()
-    counted = stored(counted.where((F.col("n") >= min_count) | whole), "prefix-counts")
-    prefixes = counted.where("prefix is not null").select("prefix", "n")
+    words = texts.mapInArrow(count_words, "lang string, word string, key long, n long")
+    words = words.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
+    words = stored(words.where((F.col("n") >= min_count) | F.col("word").isNull()), "word-counts")
+    frequent = words.where("word is not null").select("key")
+    few = frequent.count() <= most_prefixes
+    known = spark.sparkContext.broadcast(Known(np.sort(keys_of(frequent)) if few else None))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_prefixes(batches, known.value)
+
+    prefixes = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    prefixes = stored(prefixes.where(F.col("n") >= min_count), "prefix-counts")
     size, total = prefixes.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     if size <= most_prefixes:
         live = prefixes.toArrow()
-        hashes, counts = live.column("prefix").to_numpy().view(np.uint64), live.column("n").to_numpy()
-        groups = PrefixGroups(hashes, counts, total, group_suffixes)
+        counts = live.column("n").to_numpy()
+        groups = PrefixGroups(live.column("key").to_numpy().view(np.uint64), counts, total, group_suffixes)
     else:
         groups = PrefixGroups(None, None, total, group_suffixes)
     shared = spark.sparkContext.broadcast(groups)
@@ -213,7 +246,7 @@ def phrase_counts(
         for part in text_slices(batches):
             suffixes = cut_suffixes(part, shared.value, max_words)
             if suffixes is not None:
-                yield suffixes
+                yield from in_batches(suffixes)
 
     names = word_columns(max_words)
     suffixes = texts.mapInArrow(send, f"group int, lang string, {', '.join(f'{c} string' for c in names)}, n long")
@@ -223,8 +256,8 @@ def phrase_counts(
         .mapInArrow(subtree_totals(max_words, min_count), "lang string, phrase string, size int, n long")
     )
     phrases = nodes.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    singles = counted.where("prefix is null").select(
-        "lang", F.coalesce("word", F.lit("")).alias("phrase"), F.when(whole, 0).otherwise(1).alias("size"), "n"
+    singles = words.select(
+        "lang", F.coalesce("word", F.lit("")).alias("phrase"), F.when(F.col("word").isNull(), 0).otherwise(1).alias("size"), "n"
     )
     return phrases.union(singles)
 
