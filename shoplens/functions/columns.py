@@ -87,8 +87,8 @@ def price_log(price: str | Column = "price") -> Column:
 
 
 def to_cents(amount: str | Column) -> Column:
-    """Whole cents of a money amount with at most two decimals."""
-    return F.round(_col(amount) * F.lit(100)).cast("bigint")
+    """Whole cents of a money amount with at most two decimals; null for NaN and infinities."""
+    return F.round(_col(amount) * F.lit(100)).try_cast("bigint")
 
 
 def cents_to_money(cents: str | Column) -> Column:

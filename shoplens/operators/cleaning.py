@@ -43,12 +43,13 @@ def dedupe_by_key(
 
 
 def silver_filter(df: DataFrame) -> Column:
-    """Rows silver keeps before deduplication: a user, a product, price > 0."""
+    """Rows silver keeps before deduplication: a user, a product, a number above 0 as price."""
     return (
         F.col("user_id").isNotNull()
         & F.col("product_id").isNotNull()
         & F.col("price").isNotNull()
         & (F.col("price") > F.lit(0))
+        & ~F.isnan("price")
     )
 
 
@@ -66,7 +67,8 @@ def reject_reason() -> Column:
         F.when(F.col("user_id").isNull(), F.lit("null_user"))
         .when(F.col("product_id").isNull(), F.lit("null_product"))
         .when(
-            F.col("price").isNull() | ~(F.col("price") > F.lit(0)), F.lit("bad_price")
+            F.col("price").isNull() | ~(F.col("price") > F.lit(0)) | F.isnan("price"),
+            F.lit("bad_price"),
         )
     )
 

@@ -47,7 +47,7 @@ SILVER_CTE = """silver AS (
                category_id ASC NULLS LAST, category_code ASC NULLS LAST,
                brand ASC NULLS LAST, user_session ASC NULLS LAST) AS rn
     FROM clickstream
-    WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND price > 0)
+    WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND price > 0 AND NOT isnan(price))
   WHERE rn = 1)"""
 
 GOLD_CTE = SILVER_CTE + """,

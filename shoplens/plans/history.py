@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from shoplens.schema import (
     LOAD_STAMP_COLUMNS,
 )
 from shoplens.sources.csv_lines import parse_event_lines
-from shoplens.sources.store import WHOLE, days_in
+from shoplens.sources.store import DAY, PartitionedTable, days_in, event_day
 from shoplens.sources.tables import read_clickstream, read_source
 
 #: Stored load histories, by the job that writes them.
@@ -33,12 +33,15 @@ MERGED_HISTORY = "events_with_history"
 
 
 # -- appends ------------------------------------------------------------------------
-def append_checked_batch(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Append ``batch`` to stored ``table`` if it fits; a misfit raises and writes nothing."""
+def append_checked_batch(
+    spark: SparkSession, table: str, batch: DataFrame, load: str | None = None
+) -> DataFrame:
+    """Append ``batch`` to stored ``table`` if it fits; a misfit raises and writes nothing.
+
+    A batch with a ``load`` name can be appended again after a stop: it is added once.
+    """
     s = store(spark)
-    target = s.read(table)
-    aligned = inc.align_to_schema(batch, target.schema)
-    s.append(aligned, table)
+    s.append(inc.align_to_schema(batch, s.read(table).schema), table, load)
     return s.read(table)
 
 
@@ -46,7 +49,7 @@ def append_checked(spark: SparkSession, root: str) -> DataFrame:
     """Store clickstream as a table, then append clickstream to it with a schema check."""
     s = store(spark)
     events = read_clickstream(spark, root)
-    s.replace(events, "events_checked")
+    s.start_loads(events, "events_checked")
     return append_checked_batch(spark, "events_checked", events)
 
 
@@ -54,7 +57,7 @@ def append_deduplicated(spark: SparkSession, root: str, skip_existing: bool = Fa
     """Append clickstream, reduced to one row per event key, to a table holding it twice."""
     s = store(spark)
     events = read_clickstream(spark, root)
-    s.replace(events, "events_loaded_twice")
+    s.start_loads(events, "events_loaded_twice")
     s.append(events, "events_loaded_twice")
     batch = dedupe_by_key(events, EVENT_KEY)
     if skip_existing:
@@ -100,23 +103,47 @@ def merge_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     return inc.upsert(target.select(*EVENT_COLUMNS), batch, EVENT_KEY)
 
 
-def apply_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> None:
-    """Upsert one reduced batch into stored ``table``, rewriting only the days it holds.
+def daily_events(spark: SparkSession, name: str) -> PartitionedTable:
+    """Stored table ``name`` of events, partitioned by UTC event day."""
+    schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField(DAY, T.StringType())])
+    return PartitionedTable(store(spark), name, schema, [DAY])
+
+
+def stored_events(spark: SparkSession, name: str) -> DataFrame:
+    return daily_events(spark, name).read().select(*EVENT_COLUMNS)
 
-    The event time is part of the key, so rows of other days cannot match.
+
+def merge_days(
+    spark: SparkSession,
+    name: str,
+    rows: DataFrame,
+    number: int,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Make change ``number`` of stored table ``name``: merge ``rows`` into the days that they hold.
+
+    The event time is part of the key, so rows of other days cannot match and their
+    files stay as they are. ``merge`` gets the events of those days and the new rows.
     """
-    s = store(spark)
-    touched = s.read_days(table, EVENT_SCHEMA, days_in(batch))
-    s.replace_days(merge_batch(touched, batch), table, tag=f"batch{batch_id}")
+    table = daily_events(spark, name)
+    if number <= table.resume():
+        return
+    with store(spark).scratch(rows) as kept:
+        touched = table.read().where(F.col(DAY).isin(days_in(kept))).select(*EVENT_COLUMNS)
+        table.replace_partitions(number, merge(touched, kept).select("*", event_day()))
+
+
+def apply_batch(spark: SparkSession, name: str, batch: DataFrame, batch_id: int) -> None:
+    """Upsert one reduced batch into stored table ``name``, once."""
+    merge_days(spark, name, batch, batch_id, merge_batch)
 
 
 def merge_event_updates(spark: SparkSession, root: str, batch_id: int = 1) -> DataFrame:
     """Store clickstream as a table and upsert one update batch into it."""
-    s = store(spark)
-    table = scoped_name("events_merged", root)
-    s.replace_days(read_clickstream(spark, root), table)
-    apply_batch(spark, table, update_batch(spark, root, batch_id), batch_id)
-    return s.read_days(table, EVENT_SCHEMA)
+    name = scoped_name("events_merged", root)
+    daily_events(spark, name).create(read_clickstream(spark, root).select("*", event_day()))
+    apply_batch(spark, name, update_batch(spark, root, batch_id), batch_id)
+    return stored_events(spark, name)
 
 
 def batch_ids(spark: SparkSession, root: str) -> list[int]:
@@ -131,12 +158,9 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
     return [r.batch_id for r in rows]
 
 
-def applied_through(spark: SparkSession, table: str) -> int | None:
-    """Last batch applied to ``table``, read from its newest snapshot's tag (0: none yet)."""
-    snap = store(spark).current(table)
-    if snap is None:
-        return None
-    return 0 if snap.tag == WHOLE else int(snap.tag.removeprefix("batch"))
+def applied_through(spark: SparkSession, name: str) -> int | None:
+    """Last batch applied to stored table ``name`` (0: none yet, null: no table)."""
+    return daily_events(spark, name).resume()
 
 
 def apply_update_batches(
@@ -144,37 +168,59 @@ def apply_update_batches(
 ) -> DataFrame:
     """Apply every update batch in order, one upsert each, resuming after a stop.
 
-    The table's snapshots are tagged with the last batch they include, so the
-    record of applied batches commits atomically with the data. A rerun
-    starts after the newest committed batch; a finished run changes nothing.
-    ``stop_after`` ends the run after that batch; the next run goes on from there.
+    The table notes each batch that is in it. A rerun starts after the last one, having
+    finished a half-applied one; a finished run changes nothing. ``stop_after`` ends the
+    run after that batch; the next run goes on from there.
     """
-    s = store(spark)
-    table = scoped_name("events_updated", root)
-    done = applied_through(spark, table)
+    name = scoped_name("events_updated", root)
+    done = applied_through(spark, name)
     if done is None:
-        s.replace_days(read_clickstream(spark, root), table)
+        daily_events(spark, name).create(read_clickstream(spark, root).select("*", event_day()))
         done = 0
     for b in batch_ids(spark, root):
         if b <= done:
             continue
-        apply_batch(spark, table, update_batch(spark, root, b), b)
+        apply_batch(spark, name, update_batch(spark, root, b), b)
         if stop_after is not None and b >= stop_after:
             break
-    return s.read_days(table, EVENT_SCHEMA)
+    return stored_events(spark, name)
 
 
 # -- load-stamped history -----------------------------------------------------------
-def _loads(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """The given load history, or the stored one that a job of this module has written."""
-    given = read_source(spark, root, "event_loads")
-    if table is None:
-        return given
-    path = store(spark).path(scoped_name(table, root))
+def history_table(spark: SparkSession, root: str, table: str) -> PartitionedTable:
+    """A stored load history, partitioned by load and event day."""
+    given = read_source(spark, root, "event_loads").schema
     payload = EVENT_COLUMNS if table == MERGED_HISTORY else LOAD_PAYLOAD_COLUMNS
-    types = {f.name: f for f in [*given.schema.fields, *EVENT_SCHEMA.fields]}
-    schema = T.StructType([types[c] for c in (*LOAD_STAMP_COLUMNS, *payload)])
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    types = {f.name: f for f in [*given.fields, *EVENT_SCHEMA.fields, T.StructField(DAY, T.StringType())]}
+    schema = T.StructType([types[c] for c in (*LOAD_STAMP_COLUMNS, *payload, DAY)])
+    return PartitionedTable(store(spark), scoped_name(table, root), schema, ["load_version", DAY])
+
+
+def _loads(
+    spark: SparkSession, root: str, table: str | None = None, days: Sequence[str] | None = None
+) -> DataFrame:
+    """The given load history, or the stored one that a job of this module has written.
+
+    With ``days`` only events of these UTC days are read.
+    """
+    if table is None:
+        return read_source(spark, root, "event_loads")
+    loads = history_table(spark, root, table).read()
+    return (loads if days is None else loads.where(F.col(DAY).isin(list(days)))).drop(DAY)
+
+
+def add_load(
+    spark: SparkSession, root: str, table: str, batch: DataFrame, mode: str, loaded_at: dt.datetime
+) -> None:
+    """Add ``batch`` to a stored history as its next load.
+
+    An upsert compares the batch with the events of its own days only.
+    """
+    s = store(spark)
+    with s.scratch(batch) as kept:
+        touched = _loads(spark, root, table, days_in(kept))
+        rows = inc.stamp_load(_loads(spark, root, table), kept, mode, loaded_at, touched=touched)
+        s.overwrite_partitions(rows.select("*", event_day()), scoped_name(table, root), ["load_version", DAY])
 
 
 def load_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -183,13 +229,20 @@ def load_history(spark: SparkSession, root: str, table: str | None = None) -> Da
 
 
 def as_of_version(
-    spark: SparkSession, root: str, version: int | None = None, table: str | None = None
+    spark: SparkSession,
+    root: str,
+    version: int | None = None,
+    table: str | None = None,
+    days: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The events table after load ``version`` (default: the newest load)."""
+    """The events table after load ``version`` (default: the newest load).
+
+    Of a stored history, ``days`` (such as ``["2025-10-03"]``) reads only events of these UTC days.
+    """
     loads = _loads(spark, root, table)
     if version is None:
         version = loads.agg(F.max("load_version")).collect()[0][0]
-    return inc.as_of_version(loads, version)
+    return inc.as_of_version(loads, version, part=_loads(spark, root, table, days))
 
 
 def as_of_timestamp(
@@ -200,11 +253,28 @@ def as_of_timestamp(
 
 
 def apply_retention(
-    spark: SparkSession, root: str, now: dt.datetime | None = None, hours: float = 168
+    spark: SparkSession,
+    root: str,
+    now: dt.datetime | None = None,
+    hours: float = 168,
+    extend: bool = False,
 ) -> DataFrame:
-    """Fold history older than the retention period and replace the stored history."""
-    result = inc.apply_retention(_loads(spark, root), now or dt.datetime.now(dt.timezone.utc), hours)
-    store(spark).replace(result, scoped_name(RETAINED_HISTORY, root), partition_by=["load_version"])
+    """Fold history older than the retention period, in place.
+
+    Starts from the given history, or with ``extend`` from what an earlier call stored.
+    Only the loads that are folded are rewritten; later ones keep their files.
+    """
+    table = history_table(spark, root, RETAINED_HISTORY)
+    if not extend or table.resume() is None:
+        table.create(_loads(spark, root).select("*", event_day()))
+    loads = table.read().drop(DAY)
+    old = inc.expired_loads(loads, now or dt.datetime.now(dt.timezone.utc), hours)
+    if old and old[-1].load_mode != "overwrite":
+        table.replace_partitions(old[-1].load_version + 1, inc.fold_loads(loads, old).select("*", event_day()))
+    for row in old[:-1]:  # by now the folded load stands for these
+        empty = spark.createDataFrame([], table.schema).drop("load_version")
+        folder = f"{table.store.path(table.name)}/load_version={row.load_version}"
+        empty.write.mode("overwrite").partitionBy(DAY).parquet(folder)
     return _loads(spark, root, RETAINED_HISTORY)
 
 
@@ -220,17 +290,11 @@ def stamped_load(
 
     Starts from the given history, or with ``extend`` from what earlier calls stored.
     """
-    s = store(spark)
-    table = scoped_name(STAMPED_HISTORY, root)
-    if not (extend and s.has(table)):
-        s.replace(_loads(spark, root), table, partition_by=["load_version"])
-    new_rows = inc.stamp_load(
-        _loads(spark, root, STAMPED_HISTORY),
-        update_batch(spark, root, batch_id),
-        mode,
-        loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0),
-    )
-    s.append(new_rows, table, partition_by=["load_version"])
+    table = history_table(spark, root, STAMPED_HISTORY)
+    if not (extend and table.store.has(table.name)):
+        table.create(_loads(spark, root).select("*", event_day()))
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    add_load(spark, root, STAMPED_HISTORY, update_batch(spark, root, batch_id), mode, loaded_at)
     return _loads(spark, root, STAMPED_HISTORY)
 
 
@@ -240,24 +304,17 @@ def merge_batches_with_history(spark: SparkSession, root: str) -> DataFrame:
     Every load is kept as stamped rows of one table, so :func:`as_of_version`
     reads any version back. A rerun starts the history anew.
     """
-    s = store(spark)
-    table = scoped_name(MERGED_HISTORY, root)
     first = read_clickstream(spark, root).select(
         F.lit(0).cast("bigint").alias("load_version"),
         F.lit(dt.datetime.now(dt.timezone.utc)).alias("loaded_at"),
         F.lit("overwrite").alias("load_mode"),
         *EVENT_COLUMNS,
+        event_day(),
     )
-    s.replace(first, table, partition_by=["load_version"])
+    history_table(spark, root, MERGED_HISTORY).create(first)
     batches = batch_ids(spark, root)
     for b in batches:
-        history = _loads(spark, root, MERGED_HISTORY)
-        batch = update_batch(spark, root, b)
-        s.append(
-            inc.stamp_load(history, batch, "upsert", dt.datetime.now(dt.timezone.utc)),
-            table,
-            partition_by=["load_version"],
-        )
+        add_load(spark, root, MERGED_HISTORY, update_batch(spark, root, b), "upsert", dt.datetime.now(dt.timezone.utc))
     numbers = F.array(*[F.lit(b) for b in batches]).cast("array<bigint>")
     return inc.load_sizes(_loads(spark, root, MERGED_HISTORY)).select(
         "load_version",
@@ -319,22 +376,23 @@ def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
     recorded, a rerun merges the same rows again, which changes nothing.
     """
     s = store(spark)
-    table = scoped_name("silver_incremental", root)
+    name = scoped_name("silver_incremental", root)
     arrived = scoped_name("silver_incremental_rows", root)
     files_log = scoped_name("silver_incremental_files", root)
-    if not s.has(table):
-        s.replace_days(silver_layer(read_clickstream(spark, root)).select(*EVENT_COLUMNS), table)
+    merges = daily_events(spark, name).resume()
+    if merges is None:
+        silver = silver_layer(read_clickstream(spark, root)).select(*EVENT_COLUMNS, event_day())
+        daily_events(spark, name).create(silver)
+        merges = 0
     lines = read_source(spark, root, "event_files")
     if s.has(files_log):
         lines = lines.join(s.read(files_log), on="file_name", how="left_anti")
     if not lines.isEmpty():
         s.replace(parse_event_lines(lines).select("file_name", "valid", *EVENT_COLUMNS), arrived)
         parsed = s.read(arrived)
-        new_rows = parsed.filter(F.col("valid"))
-        touched = s.read_days(table, EVENT_SCHEMA, days_in(new_rows))
-        s.replace_days(merge_into_silver(touched, new_rows), table, tag="files")
+        merge_days(spark, name, parsed.filter("valid").select(*EVENT_COLUMNS), merges + 1, merge_into_silver)
         s.append(parsed.select("file_name").distinct(), files_log)
-    return s.read_days(table, EVENT_SCHEMA)
+    return stored_events(spark, name)
 
 
 # -- reference SQL (DuckDB) stating what the history jobs return -----------------------

@@ -17,11 +17,14 @@ from shoplens.operators.reports import (
     customer_tiers,
     daily_revenue,
     revenue_moving_average,
+    top_brands,
     top_products,
 )
 from shoplens.plans.common import GOLD_CTE, SILVER_CTE, scoped_name, store
 from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from shoplens.sources.sinks import publish_table, republish_table, table_row_counts
+from shoplens.session import output_path
+from shoplens.sources.csv_lines import number_lines, parse_event_lines, read_lines
+from shoplens.sources.sinks import publish_table, read_csv, republish_table, table_row_counts, write_csv
 from shoplens.sources.tables import read_clickstream, read_source, table_path
 
 BRONZE = "bronze_events"
@@ -41,25 +44,25 @@ def _stored_count(spark: SparkSession, table: str, label_name: str, label: str)
 
 
 # -- single layers ----------------------------------------------------------------
-def write_bronze(spark: SparkSession, raw: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
+def write_layer(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Replace a stored layer and keep its published name, if it has one, current."""
     s = store(spark)
-    s.replace(bronze_layer(raw, ingested_at), BRONZE)
-    republish_table(spark, PUBLISHED[BRONZE], s.path(BRONZE))
-    return s.read(BRONZE)
+    s.replace(rows, table)
+    if table in PUBLISHED:
+        republish_table(spark, PUBLISHED[table], s.path(table))
+    return s.read(table)
+
+
+def write_bronze(spark: SparkSession, raw: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
+    return write_layer(spark, bronze_layer(raw, ingested_at), BRONZE)
 
 
 def write_silver(spark: SparkSession, bronze: DataFrame) -> DataFrame:
-    s = store(spark)
-    s.replace(silver_layer(bronze), SILVER)
-    republish_table(spark, PUBLISHED[SILVER], s.path(SILVER))
-    return s.read(SILVER)
+    return write_layer(spark, silver_layer(bronze), SILVER)
 
 
 def write_gold(spark: SparkSession, silver: DataFrame) -> DataFrame:
-    s = store(spark)
-    s.replace(daily_sales(silver), GOLD)
-    republish_table(spark, PUBLISHED[GOLD], s.path(GOLD))
-    return s.read(GOLD)
+    return write_layer(spark, daily_sales(silver), GOLD)
 
 
 def ingest_bronze(spark: SparkSession, root: str, ingested_at: dt.datetime | None = None) -> DataFrame:
@@ -206,21 +209,28 @@ def read_partitioned_silver(spark: SparkSession, root: str, table: str = SILVER_
     return typed.unionByName(others).select(*EVENT_COLUMNS, "event_date")
 
 
-def csv_to_gold_daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Raw CSV lines -> parsed and quarantined -> bronze -> silver -> gold."""
-    from shoplens.sources.csv_lines import parse_event_lines
+def store_parsed_lines(spark: SparkSession, lines: DataFrame, prefix: str) -> DataFrame:
+    """Parse CSV lines once into stored tables: all rows, the valid events, the quarantine.
 
+    The valid events and the quarantine are cut from the stored rows, so no line is parsed twice.
+    """
     s = store(spark)
-    s.replace(parse_event_lines(read_source(spark, root, "event_files")), "event_files_parsed")
-    parsed = s.read("event_files_parsed")
-    s.replace(
-        parsed.filter(~F.col("valid")).select("file_name", "line_no", "reason"),
-        "event_files_quarantine",
-    )
-    valid = parsed.filter(F.col("valid")).select(*EVENT_COLUMNS)
-    bronze = write_bronze(spark, valid)
-    silver = write_silver(spark, bronze)
-    return write_gold(spark, silver)
+    s.replace(parse_event_lines(lines), f"{prefix}_parsed")
+    parsed = s.read(f"{prefix}_parsed")
+    s.replace(parsed.filter(F.col("valid")).select(*EVENT_COLUMNS), f"{prefix}_events")
+    s.replace(parsed.filter(~F.col("valid")).select("file_name", "line_no", "reason"), f"{prefix}_quarantine")
+    return parsed
+
+
+def csv_to_gold_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Raw CSV lines -> parsed and quarantined -> bronze -> silver -> gold.
+
+    The file drops have layers of their own beside those of the clickstream.
+    """
+    store_parsed_lines(spark, read_source(spark, root, "event_files"), "event_files")
+    bronze = write_layer(spark, bronze_layer(store(spark).read("event_files_events")), "event_files_bronze")
+    silver = write_layer(spark, silver_layer(bronze), "event_files_silver")
+    return write_layer(spark, daily_sales(silver), "event_files_gold")
 
 
 def convert_events_to_table(spark: SparkSession, root: str, namespace: str = "default") -> DataFrame:
@@ -247,23 +257,14 @@ def convert_events_to_table(spark: SparkSession, root: str, namespace: str = "de
 
 
 def export_results(spark: SparkSession, root: str, path: str | None = None, k: int = 5) -> DataFrame:
-    """Write the top-brands report as headered CSV and read it back typed.
+    """Write the top-brands report to folder ``path`` as headered CSV and read it back typed.
 
-    Each run writes a fresh snapshot folder under ``path`` and the read-back
-    takes the newest committed one, so a rerun replaces what readers see
-    without deleting anything at the caller's path.
+    The new files replace the contents of the folder.
     """
-    from shoplens.operators.reports import top_brands
-    from shoplens.session import output_path
-    from shoplens.sources.sinks import read_csv, write_csv
-    from shoplens.sources.store import TableStore
-
     report = top_brands(read_clickstream(spark, root), k)
-    folder = path or output_path(spark, "exports")
-    exports = TableStore(spark, folder)
-    target = exports.next_path("top_brands")
-    write_csv(report, target)
-    return read_csv(spark, exports.path("top_brands"), report.schema)
+    folder = path or output_path(spark, "exports", "top_brands")
+    write_csv(report, folder)
+    return read_csv(spark, folder, report.schema)
 
 
 def refresh_dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -288,22 +289,18 @@ def refresh_dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_event_files(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the CSV drops; store valid rows as typed raw events, bad lines in quarantine.
+    """Parse the CSV drops; store valid rows as typed raw events, bad lines in quarantine."""
+    return store_parsed_lines(spark, read_source(spark, root, "event_files"), "event_files")
 
-    Lines are parsed once into a stored snapshot; the typed raw table and the
-    quarantine table are then cut from it, so no line is parsed twice.
-    """
-    from shoplens.sources.csv_lines import parse_event_lines
 
-    s = store(spark)
-    s.replace(parse_event_lines(read_source(spark, root, "event_files")), "event_files_parsed")
-    parsed = s.read("event_files_parsed")
-    s.replace(parsed.filter(F.col("valid")).select(*EVENT_COLUMNS), "raw_events_typed")
-    s.replace(
-        parsed.filter(~F.col("valid")).select("file_name", "line_no", "reason"),
-        "event_files_quarantine",
-    )
-    return parsed
+def import_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Load all CSV files of folder ``path`` into a stored, typed events table.
+
+    Every file starts with a header line. Bad lines are set aside with file name and line
+    number. The files' contents replace those of earlier imports.
+    """
+    with store(spark).scratch(read_lines(spark, path)) as blocks:
+        return store_parsed_lines(spark, number_lines(blocks), "imported")
 
 
 # -- reference SQL (DuckDB) stating what the layer jobs return -------------------------
@@ -322,7 +319,7 @@ SILVER_REJECTS_SQL = """
 WITH r AS (
   SELECT *, CASE WHEN user_id IS NULL THEN 'null_user'
                  WHEN product_id IS NULL THEN 'null_product'
-                 WHEN price IS NULL OR NOT price > 0 THEN 'bad_price' END AS reason
+                 WHEN price IS NULL OR NOT price > 0 OR isnan(price) THEN 'bad_price' END AS reason
   FROM clickstream),
 ranked AS (
   SELECT *, row_number() OVER (

@@ -113,7 +113,7 @@ def runs_table(spark: SparkSession, root: str) -> str:
     s = store(spark)
     table = scoped_name(RUNS_TABLE, root)
     if not s.has(table):
-        s.replace(read_source(spark, root, "model_runs"), table)
+        s.start_loads(read_source(spark, root, "model_runs"), table)
     return table
 
 
@@ -419,7 +419,7 @@ def record_model_runs(spark: SparkSession, root: str) -> DataFrame:
     """
     s = store(spark)
     table = scoped_name("model_runs_recorded", root)
-    s.replace(read_source(spark, root, "model_runs"), table)
+    s.start_loads(read_source(spark, root, "model_runs"), table)
     results = _compared_models(spark, root)
     new_runs = run_rows(
         results,

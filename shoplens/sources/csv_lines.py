@@ -15,7 +15,7 @@ and scales with the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
@@ -34,6 +34,36 @@ _DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?$"
 PARSED_COLUMNS = ("file_name", "line_no", "valid", "reason", *EVENT_COLUMNS)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all files in folder ``path``: ``file_name``, ``block``, ``place`` and ``line``.
+
+    Large files are read in blocks by several tasks. ``place`` rises from line to line
+    within a block. Only a line feed ends a line.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line``, from the stored result of :func:`read_lines`.
+
+    A line's number is its place in the block plus the lines of the file's earlier blocks,
+    so only one row for each block is sorted.
+    """
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file_name", "block")
+        .agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+        .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    )
+    number = F.col("before") + F.col("place") - F.col("first") + 1
+    return lines.join(blocks, ["file_name", "block"]).select("file_name", number.alias("line_no"), "line")
+
+
 def _clean_field(raw: Column) -> Column:
     """Trim, remove one pair of surrounding quotes (unescaping ""), trim; '' -> null."""
     trimmed = F.trim(raw)

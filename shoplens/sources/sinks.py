@@ -1,9 +1,9 @@
 """Sinks: named tables in the session catalogue, CSV export, partitioned copies.
 
 Named tables are external Parquet tables pointing at a committed store
-snapshot. Publishing a new snapshot only moves the catalogue entry, so a rerun
-never doubles rows and never fails because a managed table's folder already
-exists.
+snapshot. Publishing a new snapshot only points the entry elsewhere, so the name exists
+at every moment, and a rerun never doubles rows or fails because a managed table's folder
+already exists.
 """
 
 from __future__ import annotations
@@ -33,8 +33,9 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
 def publish_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
     """Point catalogue table ``name`` (``[namespace.]table``) at Parquet ``path``.
 
-    Fails if the name belongs to a table whose files the catalogue manages, as
-    dropping that would delete them.
+    An entry of that name is moved to the new path and gets new columns. Only when
+    columns are gone is it dropped and created again. Fails if the name belongs to a table
+    whose files the catalogue manages, as dropping that would delete them.
     """
     if "." in name:
         ensure_namespace(spark, name.split(".")[0])
@@ -43,6 +44,12 @@ def publish_table(spark: SparkSession, name: str, path: str, partitioned: bool =
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table; choose another name or drop it yourself")
+        now, then = ({f.name: f.dataType.simpleString() for f in schema} for schema in (spark.read.parquet(path).schema, spark.table(name).schema))
+        if not partitioned and then.items() <= now.items():
+            if added := [f"`{c}` {kind}" for c, kind in now.items() if c not in then]:
+                spark.sql(f"ALTER TABLE {quoted} ADD COLUMNS ({', '.join(added)})")
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
+            return
         spark.sql(f"DROP TABLE {quoted}")
     spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{location}'")
     if partitioned:
@@ -76,8 +83,11 @@ def table_row_counts(spark: SparkSession, names: list[tuple[str, str]]) -> DataF
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV that keeps values apart: null is ``NULL_FIELD``, '' is quoted, spaces stay."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Headered CSV that keeps values apart: null is ``NULL_FIELD``, '' is quoted, spaces stay.
+
+    The files take the place of whatever the folder held.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

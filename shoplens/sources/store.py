@@ -12,9 +12,10 @@ commit). Consequences:
 * a snapshot's tag records what it contains (for instance the last update
   batch applied), which makes resuming after a stop exact.
 
-A table of events may be kept by day: a snapshot then has one folder for each UTC
-day of ``event_time`` and may hold just the days that changed. Each day is read from
-the newest snapshot that has it, so an update of a few days leaves the other files alone.
+Tables that change in part are partitioned, and Spark overwrites just the partitions that
+a change has rows for (dynamic partition overwrite). An append writes a partition of its
+own, so a repeated one takes the place of the first. A change of existing partitions goes
+through :class:`PartitionedTable`, which can finish it after a stop.
 
 Old snapshots are left in place for as-of inspection; removing them is a
 storage retention decision outside these jobs.
@@ -23,7 +24,9 @@ storage retention decision outside these jobs.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,19 +37,20 @@ from shoplens.functions.columns import utc_date
 
 _SNAPSHOT = re.compile(r"^v(\d{8})(?:-(.+))?$")
 
+#: Partition of an event: its UTC day.
 DAY = "event_day"
-#: Tag of a snapshot that holds every day of its table.
-WHOLE = "whole"
+#: Partition of a row that was appended: its load.
+LOAD = "_load"
 
 
 def event_day() -> Column:
-    """Name of the day folder of a row; events without a time have one of their own."""
+    """The day partition of a row; events without a time have one of their own."""
     return F.coalesce(utc_date("event_time").cast("string"), F.lit("none")).alias(DAY)
 
 
-def days_in(events: DataFrame) -> set[str]:
-    """The day folders that ``events`` belong to (at most one for each calendar day)."""
-    return {row[DAY] for row in events.select(event_day()).distinct().collect()}
+def days_in(events: DataFrame) -> list[str]:
+    """The day partitions that ``events`` belong to (at most one for each calendar day)."""
+    return sorted(row[DAY] for row in events.select(event_day()).distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -116,7 +120,20 @@ class TableStore:
         return fs.getContentSummary(hpath).getLength()
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name)).drop(LOAD)
+
+    @contextmanager
+    def scratch(self, df: DataFrame) -> Iterator[DataFrame]:
+        """``df`` written once, for several reads; the copy is deleted afterwards."""
+        path = f"{self.root}/_scratch/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        yield self.spark.read.schema(df.schema).parquet(path)
+        self.delete_own(path)
+
+    def delete_own(self, path: str) -> None:
+        """Delete a folder that the running job has made."""
+        fs, hpath = self._fs_and_path(path)
+        fs.delete(hpath, True)
 
     def next_path(self, name: str, tag: str | None = None) -> str:
         """Folder the next snapshot of ``name`` will be written to."""
@@ -150,43 +167,83 @@ class TableStore:
         writer.parquet(target)
         return target
 
-    def append(
-        self, df: DataFrame, name: str, partition_by: list[str] | tuple[str, ...] = ()
-    ) -> str:
-        """Add the rows of ``df`` to the current snapshot (a new one if none)."""
-        snap = self.current(name)
-        if snap is None:
-            return self.replace(df, name, partition_by)
-        df.write.mode("append").partitionBy(*partition_by).parquet(snap.path)
-        return snap.path
+    def overwrite_partitions(self, df: DataFrame, name: str, by: Sequence[str]) -> None:
+        """Replace the partitions that ``df`` has rows for in the current snapshot, and no others."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*by).parquet(self.path(name))
+
+    def start_loads(self, df: DataFrame, name: str) -> None:
+        """Write ``df`` as the first load of a table that :meth:`append` adds to."""
+        self.replace(df.withColumn(LOAD, F.lit("first")), name, [LOAD])
 
-    # -- tables kept by day -------------------------------------------------
-    def replace_days(self, events: DataFrame, name: str, tag: str = WHOLE) -> str:
-        """Replace the days that ``events`` hold; with tag ``WHOLE``, the whole table.
+    def append(self, df: DataFrame, name: str, load: str | None = None) -> None:
+        """Add the rows of ``df`` as one load, which readers see as a whole or not at all.
 
-        Rows are first gathered by day into files of about equal size; a day
-        with many rows is split over several tasks.
+        Appending a ``load`` again replaces it, so a job that names its loads can be
+        repeated after a stop. Without a name the load is a new one.
         """
-        by_day = events.select("*", event_day()).hint("rebalance", F.col(DAY))
-        return self.replace(by_day, name, [DAY], tag)
-
-    def day_folders(self, name: str) -> dict[str, str]:
-        """The newest folder of each day."""
-        folders: dict[str, str] = {}
-        for snap in self.snapshots(name):
-            if snap.tag == WHOLE:
-                folders = {}
-            for entry in self.list_dir(snap.path):
-                if entry.startswith(f"{DAY}="):
-                    folders[entry.removeprefix(f"{DAY}=")] = f"{snap.path}/{entry}"
-        return folders
-
-    def read_days(self, name: str, schema: T.StructType, days: Collection[str] | None = None) -> DataFrame:
-        """The table's events, or those of some days only."""
-        folders = self.day_folders(name)
-        return self.read_folders([f for day, f in folders.items() if days is None or day in days], schema)
-
-    def read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+        rows = df.withColumn(LOAD, F.lit(load or uuid.uuid4().hex))
+        if self.has(name):
+            self.overwrite_partitions(rows, name, [LOAD])
+        else:
+            self.replace(rows, name, [LOAD])
+
+
+class PartitionedTable:
+    """A stored table of which numbered changes replace some partitions.
+
+    The new partitions are first written whole to a staging folder, then put in place of
+    the old ones, and at last the number is noted. :meth:`resume` puts a change in place
+    that was staged but not noted, so a stop at any point loses and repeats nothing.
+    """
+
+    def __init__(self, store: TableStore, name: str, schema: T.StructType, by: Sequence[str]):
+        self.store, self.name, self.schema, self.by = store, name, schema, list(by)
+
+    def create(self, df: DataFrame) -> None:
+        """Start the table anew, its partitions gathered into files of about equal size."""
+        self.store.replace(self._gathered(df), self.name, self.by)
+
+    def read(self) -> DataFrame:
+        return self.store.spark.read.schema(self.schema).parquet(self.store.path(self.name))
+
+    def resume(self) -> int | None:
+        """Finish a stopped change; the number of the last one (0: none, null: no table yet)."""
+        if not self.store.has(self.name):
+            return None
+        done = self._noted()
+        prefix = self._beside("staged-").rpartition("/")[2]
+        for entry in self.store.list_dir(self.store.table_dir(self.name)):
+            if entry.startswith(prefix) and int(entry.removeprefix(prefix)) > done:
+                number = int(entry.removeprefix(prefix))
+                if self.store.exists(f"{self._beside('staged-')}{number}/_SUCCESS"):
+                    self._put_in_place(number)
+        return self._noted()
+
+    def replace_partitions(self, number: int, rows: DataFrame) -> None:
+        """Make change ``number``, larger than any before: ``rows`` are whole new partitions."""
+        staged = f"{self._beside('staged-')}{number}"
+        self._gathered(rows).write.mode("overwrite").partitionBy(*self.by).parquet(staged)
+        self._put_in_place(number)
+        self.store.delete_own(staged)
+
+    def _gathered(self, df: DataFrame) -> DataFrame:
+        return df.select(*self.schema.names).hint("rebalance", *[F.col(c) for c in self.by])
+
+    def _beside(self, kind: str) -> str:
+        """A path beside the current snapshot, for it alone."""
+        snapshot = self.store.current(self.name)
+        return f"{self.store.table_dir(self.name)}/_{snapshot.sequence}-{kind}"
+
+    def _noted(self) -> int:
+        notes = self._beside("changes")
+        if not self.store.exists(notes):
+            return 0
+        return self.store.spark.read.schema("number long").parquet(notes).agg(F.max("number")).first()[0] or 0
+
+    def _put_in_place(self, number: int) -> None:
+        spark = self.store.spark
+        rows = spark.read.schema(self.schema).parquet(f"{self._beside('staged-')}{number}")
+        self.store.overwrite_partitions(rows, self.name, self.by)
+        note = spark.range(number, number + 1, 1, 1).withColumnRenamed("id", "number")
+        note.write.mode("append").parquet(self._beside("changes"))

@@ -1,68 +1,54 @@
-"""Micro-batch outputs that are exactly-once without deleting anything.
+"""Micro-batch outputs that are exactly-once: each batch is a partition of its own.
 
-Each micro-batch writes its rows as a committed snapshot in its own folder
-``b<batch id>``. A batch replayed after a restart (its output written but its
-offset not yet committed) writes a newer snapshot of the same folder, and
-readers take the newest committed snapshot per batch, so replays never
-duplicate rows. Readers can also stop below a batch id, which lets a replayed
-batch compare itself with the output of earlier batches only.
+A batch replayed after a restart (its output written but its offset not yet committed)
+overwrites its partitions, so replays never duplicate rows. Readers can stop below a batch
+id, which lets a replayed batch compare itself with the output of earlier batches only.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.sources.store import TableStore
+from shoplens.sources.store import DAY, TableStore, event_day
 
-_BATCH = re.compile(r"^b(\d{12})$")
+BATCH = "_batch"
 
 
 class BatchedTable:
-    """A table made of one folder per streaming micro-batch.
+    """A table partitioned by streaming micro-batch, and with ``by_day`` also by event day."""
 
-    With ``by_day`` each of these has a folder for each day of its events, and
-    :meth:`read` can be limited to some days.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, by_day: bool = False):
-        self.spark = spark
-        self.store = TableStore(spark, root)
-        self.schema = schema
-        self.by_day = by_day
-        self._earlier: dict[str, dict[str, str]] = {}
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, by_day: bool = False):
+        self.spark, self.path, self.columns = spark, path, schema.names
+        self.by = [BATCH, DAY] if by_day else [BATCH]
+        parts = [T.StructField(BATCH, T.LongType()), T.StructField(DAY, T.StringType())]
+        self.schema = T.StructType([*schema.fields, *parts[: len(self.by)]])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        write = self.store.replace_days if self.by_day else self.store.replace
-        write(df, f"b{batch_id:012d}")
-
-    def has(self, batch_id: int) -> bool:
-        return self.store.has(f"b{batch_id:012d}")
-
-    def _folders(self, batch: str) -> dict[str, str]:
-        if self.by_day:
-            return self.store.day_folders(batch)
-        snap = self.store.current(batch)
-        return {"": snap.path} if snap else {}
-
-    def read(self, below: int | None = None, days: Collection[str] | None = None) -> DataFrame:
-        """All batches, or those before batch ``below``; of these, all ``days`` or some.
-
-        Batches before the running one no longer change, so each is listed once.
-        """
-        folders = []
-        for batch in sorted(filter(_BATCH.match, self.store.list_dir(self.store.root))):
-            if below is None:
-                found = self._folders(batch)
-            elif int(batch[1:]) < below:
-                found = self._earlier.get(batch) or self._earlier.setdefault(batch, self._folders(batch))
-            else:
-                continue
-            folders += [folder for day, folder in found.items() if days is None or day in days]
-        return self.store.read_folders(folders, self.schema)
+        rows = df.select(*self.columns, F.lit(batch_id).cast("long").alias(BATCH), *[event_day()][: len(self.by) - 1])
+        rows = rows.hint("rebalance", *[F.col(c) for c in self.by])
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.by).parquet(self.path)
+
+    def _rows(self) -> DataFrame:
+        if not TableStore(self.spark, self.path).exists(self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def read(self, below: int | None = None, days: Sequence[str] | None = None) -> DataFrame:
+        """All batches, or those before batch ``below``; of these, all ``days`` or some."""
+        rows = self._rows()
+        if below is not None:
+            rows = rows.where(F.col(BATCH) < below)
+        if days is not None:
+            rows = rows.where(F.col(DAY).isin(list(days)))
+        return rows.select(*self.columns)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self.store.read_folders(list(self._folders(f"b{batch_id:012d}").values()), self.schema)
+        return self._rows().where(F.col(BATCH) == batch_id).select(*self.columns)
+
+    def has(self, batch_id: int) -> bool:
+        return not self.read_batch(batch_id).isEmpty()

@@ -24,7 +24,7 @@ from shoplens.functions.columns import cents_to_money, to_cents, utc_date
 from shoplens.operators.cleaning import dedupe_by_key, silver_filter
 from shoplens.operators.incremental import latest_per_key
 from shoplens.plans.common import scoped_name, store
-from shoplens.plans.history import applied_through, apply_batch, merge_batch
+from shoplens.plans.history import applied_through, apply_batch, daily_events, merge_batch, stored_events
 from shoplens.schema import (
     EVENT_COLUMNS,
     EVENT_FILES_SCHEMA,
@@ -34,7 +34,7 @@ from shoplens.schema import (
 )
 from shoplens.session import checkpoint_path, output_path, output_root
 from shoplens.sources.csv_lines import parse_event_lines
-from shoplens.sources.store import days_in
+from shoplens.sources.store import days_in, event_day
 from shoplens.sources.tables import read_clickstream
 from shoplens.streaming.batched import BatchedTable
 
@@ -254,19 +254,17 @@ def stream_merge_event_updates(
 
     Arriving rows are staged per micro-batch. An update batch is closed once
     a later batch id has arrived (batches arrive in order). Closed batches are
-    merged in ascending order, each as one upsert whose snapshot is tagged with
-    the batch id, so a restart resumes after the last applied batch and never
+    merged in ascending order, each as one upsert that the table notes, so a restart resumes after the last applied batch and never
     applies one twice. The newest batch may still grow: it is merged into the
     returned rows only, and stored when it closes. New rows for a batch that is
     already stored raise an error.
     """
     base = output_path(spark, scoped_name("stream_updates", root))
     staging = BatchedTable(spark, f"{base}/staging", EVENT_UPDATES_SCHEMA)
-    s = store(spark)
     table = scoped_name("events_stream_updated", root)
 
     if applied_through(spark, table) is None:
-        s.replace_days(read_clickstream(spark, root), table)
+        daily_events(spark, table).create(read_clickstream(spark, root).select("*", event_day()))
 
     def arrived(b: int) -> DataFrame:
         rows = staging.read().filter(F.col("batch_id") == F.lit(b))
@@ -294,7 +292,7 @@ def stream_merge_event_updates(
         max_files_per_trigger,
     )
     run_available(stream, "stream_merge_event_updates", root, handle, stop_after_batch)
-    events = s.read_days(table, EVENT_SCHEMA)
+    events = stored_events(spark, table)
     still_open = waiting()
     return merge_batch(events, arrived(still_open[-1])) if still_open else events
 

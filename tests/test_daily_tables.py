@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import as_bag
@@ -12,7 +15,7 @@ from shoplens.operators.cleaning import silver_layer
 from shoplens.plans import history, layers
 from shoplens.plans.common import scoped_name, store
 from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from shoplens.sources.store import days_in
+from shoplens.sources.store import DAY, TableStore, days_in, event_day
 from shoplens.sources.tables import read_clickstream
 from shoplens.streaming import jobs
 
@@ -23,28 +26,78 @@ def event(day: int, product: int, price: float, kind: str = "view") -> tuple:
     return (at, kind, product, 1, None, None, price, 7, None)
 
 
+def create(spark, name: str, rows: list[tuple]) -> None:
+    history.daily_events(spark, name).create(spark.createDataFrame(rows, EVENT_SCHEMA).select("*", event_day()))
+
+
+def files_by_day(spark, name: str) -> dict[str, set[str]]:
+    rows = history.daily_events(spark, name).read().select(DAY, F.col("_metadata.file_name").alias("file")).distinct()
+    found = defaultdict(set)
+    for row in rows.collect():
+        found[row[DAY]].add(row.file)
+    return found
+
+
+BATCH = [event(2, 2, 9.0), event(2, 50, 3.0), event(0, 0, 4.0), event(9, 9, 5.0)]
+MERGED = [event(d, d, 9.0 if d == 2 else 1.0) for d in range(5)] + BATCH[1:]  # without a time nothing matches
+
+
 def test_upsert_leaves_other_days_alone(spark):
+    create(spark, "few_days", [event(d, d, 1.0) for d in range(5)])
+    before = files_by_day(spark, "few_days")
+    batch = spark.createDataFrame(BATCH, EVENT_SCHEMA)
+    assert days_in(batch) == ["2025-10-02", "2025-10-09", "none"]
+    for _ in range(2):  # a batch counts once
+        history.apply_batch(spark, "few_days", batch, 1)
+        after = files_by_day(spark, "few_days")
+        assert sorted(d for d in after if after[d] != before.get(d)) == days_in(batch)
+        merged = history.stored_events(spark, "few_days")
+        assert merged.columns == list(EVENT_COLUMNS)
+        assert as_bag(merged.collect()) == as_bag(MERGED)
+    create(spark, "few_days", BATCH)
+    assert history.applied_through(spark, "few_days") == 0
+    assert as_bag(history.stored_events(spark, "few_days").collect()) == as_bag(BATCH)
+
+
+@pytest.mark.parametrize("lost", [False, True])
+def test_upsert_stopped_after_staging_is_finished_once(spark, monkeypatch, lost):
+    """The next run finishes the change, also when days were deleted but not yet replaced."""
+    name = f"stopped_{lost}"
+    create(spark, name, [event(d, d, 1.0) for d in range(5)])
+    batch = spark.createDataFrame(BATCH, EVENT_SCHEMA)
+
+    def stop(self, df, name, by):
+        if lost:
+            folder = f"{self.path(name)}/{DAY}=2025-10-02".removeprefix("file:")
+            shutil.move(folder, f"{self.root}/lost-day".removeprefix("file:"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "overwrite_partitions", stop)
+        with pytest.raises(InterruptedError):
+            history.apply_batch(spark, name, batch, 1)
+    assert history.applied_through(spark, name) == 1
+    history.apply_batch(spark, name, batch, 1)
+    assert as_bag(history.stored_events(spark, name).collect()) == as_bag(MERGED)
+
+
+def test_stopped_append_shows_nothing_and_repeats_once(spark):
     s = store(spark)
-    s.replace_days(spark.createDataFrame([event(d, d, 1.0) for d in range(5)], EVENT_SCHEMA), "few_days")
-    before = s.day_folders("few_days")
-    batch = spark.createDataFrame([event(2, 2, 9.0), event(2, 50, 3.0), event(0, 0, 4.0), event(9, 9, 5.0)], EVENT_SCHEMA)
-    assert days_in(batch) == {"2025-10-02", "2025-10-09", "none"}
-    history.apply_batch(spark, "few_days", batch, 1)
-    after = s.day_folders("few_days")
-    assert {d for d in after if after[d] != before.get(d)} == days_in(batch)
-    expected = [event(d, d, 9.0 if d == 2 else 1.0) for d in range(5)]
-    expected += [event(2, 50, 3.0), event(0, 0, 4.0), event(9, 9, 5.0)]  # without a time nothing matches
-    merged = s.read_days("few_days", EVENT_SCHEMA)
-    assert merged.columns == list(EVENT_COLUMNS)
-    assert as_bag(merged.collect()) == as_bag(expected)
-    s.replace_days(batch, "few_days")
-    assert as_bag(s.read_days("few_days", EVENT_SCHEMA).collect()) == as_bag(batch.collect())
+    s.start_loads(spark.range(3), "numbers")
+    broken = spark.range(100, 104, 1, 4).select(F.when(F.col("id") < 103, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        s.append(broken, "numbers", load="monday")
+    assert s.read("numbers").count() == 3
+    for _ in range(2):
+        s.append(spark.range(100, 104), "numbers", load="monday")
+        assert s.read("numbers").columns == ["id"]
+        assert sorted(r.id for r in s.read("numbers").collect()) == [0, 1, 2, 100, 101, 102, 103]
 
 
 def test_small_batch_does_not_shuffle_the_table(spark):
     root = data_dir("sf0.01")
     history.merge_event_updates(spark, root)
-    events = store(spark).read_days(scoped_name("events_merged", root), EVENT_SCHEMA)
+    events = history.stored_events(spark, scoped_name("events_merged", root))
     merged = history.merge_batch(events, history.update_batch(spark, root, 2))
     merged.collect()
     plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
@@ -59,9 +112,9 @@ def test_silver_merge_covers_old_and_new_events(spark):
     together = read_clickstream(spark, root).select(*EVENT_COLUMNS).unionByName(new)
     assert merged == as_bag(silver_layer(together).select(*EVENT_COLUMNS).collect())
     table = scoped_name("silver_incremental", root)
-    snapshots = store(spark).snapshots(table)
+    files = files_by_day(spark, table)
     assert as_bag(history.incremental_silver_merge(spark, root).collect()) == merged
-    assert store(spark).snapshots(table) == snapshots
+    assert files_by_day(spark, table) == files
 
 
 def test_streamed_sales_count_the_first_row_of_each_key(spark, tmp_path):

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from compare import as_bag
 from conftest import data_dir
 from shoplens.plans import modeling, reports, text
 from shoplens.plans.common import gold_from_source, silver_from_source, store
+from shoplens.schema import EVENT_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +88,44 @@ def test_review_classifier_on_held_out_texts(spark):
     run = store(spark).read(modeling.runs_table(spark, root)).orderBy(F.desc("start_time")).first()
     assert run.experiment_name == text.SENTIMENT_EXPERIMENT
     assert run.metrics[0].value == pytest.approx(right.mean())
+
+
+# -- saved sentiment models ------------------------------------------------------------------
+def test_saved_classifier_labels_all_reviews(spark):
+    root = data_dir("odd")
+    held_out = {r.review_id: (r.label, r.score) for r in text.train_review_classifier(spark, root).collect()}
+    rows = text.score_reviews_with_model(spark, root).collect()
+    reviews = spark.read.parquet(f"{root}/product_reviews.parquet").select("review_id", "review_text").collect()
+    assert sorted(r.review_id for r in rows) == sorted(r.review_id for r in reviews)
+    found = {r.review_id: (r.label, r.score) for r in rows}
+    assert {i: found[i] for i in held_out} == held_out
+    for review in reviews:
+        silent = not (review.review_text or "").strip()
+        assert (found[review.review_id] == (None, None)) == silent
+
+
+def test_supplied_model_answers_for_itself(spark, tmp_path):
+    always = SQLTransformer(statement="SELECT *, 'NEGATIVE' AS label, 0.75 AS score FROM __THIS__")
+    PipelineModel([always]).save(str(tmp_path / "always"))
+    rows = text.score_reviews_with_model(spark, data_dir("odd"), str(tmp_path / "always")).collect()
+    assert {(r.label, r.score) for r in rows} == {("NEGATIVE", 0.75), (None, None)}
+    with pytest.raises(Exception, match="(?i)nothing|does not exist|not found"):
+        text.score_reviews_with_model(spark, data_dir("odd"), str(tmp_path / "nothing"))
+
+
+# -- revenue models --------------------------------------------------------------------------
+def test_revenue_trees_find_a_step(spark, tmp_path):
+    """Made-up days of 1 to 40 events earn 1 a day up to 20 events, and 100 beyond."""
+    start = dt.datetime(2025, 1, 1)
+    rows = []
+    for day in range(400):
+        events = day % 40 + 1
+        prices = [round((1 if events <= 20 else 100) - 0.01 * (events - 1), 2)] + [0.01] * (events - 1)
+        at = start + dt.timedelta(days=day)
+        rows += [(at + dt.timedelta(seconds=i), "view", i, 1, None, None, p, 7, None) for i, p in enumerate(prices)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(str(tmp_path / "clickstream.parquet"))
+    for job, most in ((modeling.revenue_decision_tree, 1e-6), (modeling.revenue_random_forest, 10)):
+        scored = job(spark, str(tmp_path)).collect()
+        assert len(scored) > 40
+        assert all(r.total_revenue == (1 if r.total_events <= 20 else 100) for r in scored)
+        assert all(abs(r.prediction - r.total_revenue) <= most for r in scored)
