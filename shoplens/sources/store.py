@@ -130,6 +130,11 @@ class TableStore:
         yield self.spark.read.schema(df.schema).parquet(path)
         self.delete_own(path)
 
+    def make_marker(self, path: str) -> None:
+        """Create an empty file, in one step."""
+        fs, hpath = self._fs_and_path(path)
+        fs.create(hpath, True).close()
+
     def delete_own(self, path: str) -> None:
         """Delete a folder that the running job has made."""
         fs, hpath = self._fs_and_path(path)
@@ -211,39 +216,35 @@ class PartitionedTable:
         """Finish a stopped change; the number of the last one (0: none, null: no table yet)."""
         if not self.store.has(self.name):
             return None
-        done = self._noted()
-        prefix = self._beside("staged-").rpartition("/")[2]
-        for entry in self.store.list_dir(self.store.table_dir(self.name)):
-            if entry.startswith(prefix) and int(entry.removeprefix(prefix)) > done:
-                number = int(entry.removeprefix(prefix))
-                if self.store.exists(f"{self._beside('staged-')}{number}/_SUCCESS"):
-                    self._put_in_place(number)
-        return self._noted()
+        beside = self._beside()
+        made = self._numbers(beside, "made")
+        last = max(made, default=0)
+        for number in self._numbers(beside, "staged"):
+            if number > last and self.store.exists(f"{beside}/staged-{number}/_SUCCESS"):
+                self._put_in_place(beside, number)
+                last = number
+        return last
 
     def replace_partitions(self, number: int, rows: DataFrame) -> None:
         """Make change ``number``, larger than any before: ``rows`` are whole new partitions."""
-        staged = f"{self._beside('staged-')}{number}"
+        beside = self._beside()
+        staged = f"{beside}/staged-{number}"
         self._gathered(rows).write.mode("overwrite").partitionBy(*self.by).parquet(staged)
-        self._put_in_place(number)
+        self._put_in_place(beside, number)
         self.store.delete_own(staged)
 
     def _gathered(self, df: DataFrame) -> DataFrame:
         return df.select(*self.schema.names).hint("rebalance", *[F.col(c) for c in self.by])
 
-    def _beside(self, kind: str) -> str:
-        """A path beside the current snapshot, for it alone."""
-        snapshot = self.store.current(self.name)
-        return f"{self.store.table_dir(self.name)}/_{snapshot.sequence}-{kind}"
+    def _beside(self) -> str:
+        """Folder of the changes made to the current snapshot."""
+        return f"{self.store.table_dir(self.name)}/changes-{self.store.current(self.name).sequence}"
 
-    def _noted(self) -> int:
-        notes = self._beside("changes")
-        if not self.store.exists(notes):
-            return 0
-        return self.store.spark.read.schema("number long").parquet(notes).agg(F.max("number")).first()[0] or 0
+    def _numbers(self, beside: str, kind: str) -> list[int]:
+        names = [entry.split("-") for entry in self.store.list_dir(beside)]
+        return sorted(int(name[1]) for name in names if name[0] == kind)
 
-    def _put_in_place(self, number: int) -> None:
-        spark = self.store.spark
-        rows = spark.read.schema(self.schema).parquet(f"{self._beside('staged-')}{number}")
+    def _put_in_place(self, beside: str, number: int) -> None:
+        rows = self.store.spark.read.schema(self.schema).parquet(f"{beside}/staged-{number}")
         self.store.overwrite_partitions(rows, self.name, self.by)
-        note = spark.range(number, number + 1, 1, 1).withColumnRenamed("id", "number")
-        note.write.mode("append").parquet(self._beside("changes"))
+        self.store.make_marker(f"{beside}/made-{number}")
