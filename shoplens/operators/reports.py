@@ -167,31 +167,38 @@ def conversion_funnel(silver: DataFrame, by: str = "category_code") -> DataFrame
 def sessionized_funnel(silver: DataFrame) -> DataFrame:
     """Sessions per category that went from view to cart to purchase, each strictly later.
 
-    The earliest view, and the earliest cart after it, decide which later steps
-    count. Events without a session or time reach no step; they are spread over
-    keys of their own, so that they do not meet in one task.
+    The earliest view, and the earliest cart after it, decide which later steps count.
+    Events without a session or time reach no step. Both are found by aggregation, so
+    the events of one session never meet in one task.
     """
-    alone = F.hex(F.xxhash64("user_id", "event_time", "product_id"))
+    session = ["user_session", "category_code"]
     timed = F.when(F.col("user_session").isNotNull(), F.col("event_time"))
-    steps = silver.select(
-        "category_code",
-        F.coalesce("user_session", alone).alias("session"),
-        *[F.when(F.col("event_type") == step, timed).alias(step) for step in ("view", "cart", "purchase")],
+    sessions = silver.groupBy(*session).agg(
+        F.min(F.when(F.col("event_type") == "view", timed)).alias("view"),
+        F.max(F.when(F.col("event_type") == "purchase", timed)).alias("purchase"),
     )
-    session = Window.partitionBy("session", "category_code")
-    reached = (
-        steps.withColumn("view", F.min("view").over(session))
-        .withColumn("cart", F.min(F.when(F.col("cart") > F.col("view"), F.col("cart"))).over(session))
-        .groupBy("session", "category_code")
-        .agg(
-            F.count("view").alias("view"),
-            F.count("cart").alias("cart"),
-            F.count_if(F.col("purchase") > F.col("cart")).alias("purchase"),
-        )
+    carts = silver.where("event_type = 'cart'").select(
+        F.col("user_session").alias("_session"), F.col("category_code").alias("_category"), F.col("event_time").alias("cart")
+    )
+    after_view = (
+        (F.col("user_session") == F.col("_session"))
+        & F.col("category_code").eqNullSafe(F.col("_category"))
+        & (F.col("cart") > F.col("view"))
+    )
+    carted = sessions.join(carts, after_view).groupBy(*session).agg(
+        F.min("cart").alias("cart"), F.first("purchase").alias("purchase")
+    )
+    steps = sessions.select("category_code", "view", F.lit(None).cast("timestamp").alias("cart"), F.lit(False).alias("bought"))
+    steps = steps.unionByName(
+        carted.select("category_code", F.lit(None).cast("timestamp").alias("view"), "cart", (F.col("purchase") > F.col("cart")).alias("bought"))
     )
     return (
-        reached.groupBy("category_code")
-        .agg(*[F.count_if(F.col(step) > 0).alias(f"{step}_sessions") for step in ("view", "cart", "purchase")])
+        steps.groupBy("category_code")
+        .agg(
+            F.count("view").alias("view_sessions"),
+            F.count("cart").alias("cart_sessions"),
+            F.count_if("bought").alias("purchase_sessions"),
+        )
         .withColumn("conversion_rate", percent_rounded(F.col("purchase_sessions"), F.col("view_sessions")))
         .orderBy(F.col("conversion_rate").desc_nulls_last(), F.col("category_code").asc_nulls_first())
     )

@@ -36,3 +36,9 @@ def test_user_lookup_filter_reaches_the_scan(spark):
     layers.partitioned_silver(spark, root)
     plan = executed_plan(layout.user_lookup(spark, root, source="partitioned"))
     assert "EqualTo(user_id,400000001)" in plan
+
+
+def test_session_funnel_has_no_window_over_a_session(spark):
+    plan = executed_plan(reports.sessionized_funnel(spark, data_dir("odd")))
+    assert "windowspecdefinition(user_id" in plan  # one row per event key
+    assert "windowspecdefinition(user_session" not in plan
