@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,15 @@ def update_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     return inc.latest_per_key(updates, EVENT_KEY, "update_id").select(*EVENT_COLUMNS)
 
 
+@contextmanager
+def update_batches(spark: SparkSession, root: str, after: int = 0) -> Iterator[Callable[[int], DataFrame]]:
+    """All update batches beyond number ``after``, reduced and stored in one pass; gives each by its id."""
+    updates = read_source(spark, root, "event_updates").filter(F.col("batch_id") > F.lit(after))
+    reduced = inc.latest_per_key(updates, ("batch_id", *EVENT_KEY), "update_id")
+    with store(spark).scratch(reduced.select("batch_id", *EVENT_COLUMNS), ["batch_id"]) as stored:
+        yield lambda b: stored.filter(F.col("batch_id") == F.lit(b)).select(*EVENT_COLUMNS)
+
+
 def merge_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert one reduced batch into ``target`` after checking its keys."""
     inc.assert_unique_source_keys(batch, EVENT_KEY)
@@ -123,14 +133,14 @@ def merge_days(
     """Make change ``number`` of stored table ``name``: merge ``rows`` into the days that they hold.
 
     The event time is part of the key, so rows of other days cannot match and their
-    files stay as they are. ``merge`` gets the events of those days and the new rows.
+    files stay as they are. ``merge`` gets the events of those days and the new rows,
+    which are read several times and had better be stored.
     """
     table = daily_events(spark, name)
     if number <= table.resume():
         return
-    with store(spark).scratch(rows) as kept:
-        touched = table.read().where(F.col(DAY).isin(days_in(kept))).select(*EVENT_COLUMNS)
-        table.replace_partitions(number, merge(touched, kept).select("*", event_day()))
+    touched = table.read().where(F.col(DAY).isin(days_in(rows))).select(*EVENT_COLUMNS)
+    table.replace_partitions(number, merge(touched, rows).select("*", event_day()))
 
 
 def apply_batch(spark: SparkSession, name: str, batch: DataFrame, batch_id: int) -> None:
@@ -142,7 +152,8 @@ def merge_event_updates(spark: SparkSession, root: str, batch_id: int = 1) -> Da
     """Store clickstream as a table and upsert one update batch into it."""
     name = scoped_name("events_merged", root)
     daily_events(spark, name).create(read_clickstream(spark, root).select("*", event_day()))
-    apply_batch(spark, name, update_batch(spark, root, batch_id), batch_id)
+    with store(spark).scratch(update_batch(spark, root, batch_id)) as batch:
+        apply_batch(spark, name, batch, batch_id)
     return stored_events(spark, name)
 
 
@@ -177,12 +188,11 @@ def apply_update_batches(
     if done is None:
         daily_events(spark, name).create(read_clickstream(spark, root).select("*", event_day()))
         done = 0
-    for b in batch_ids(spark, root):
-        if b <= done:
-            continue
-        apply_batch(spark, name, update_batch(spark, root, b), b)
-        if stop_after is not None and b >= stop_after:
-            break
+    waiting = [b for b in batch_ids(spark, root) if b > done and (stop_after is None or b <= stop_after)]
+    if waiting:
+        with update_batches(spark, root, done) as batch:
+            for b in waiting:
+                apply_batch(spark, name, batch(b), b)
     return stored_events(spark, name)
 
 
@@ -216,11 +226,11 @@ def add_load(
 
     An upsert compares the batch with the events of its own days only.
     """
-    s = store(spark)
-    with s.scratch(batch) as kept:
-        touched = _loads(spark, root, table, days_in(kept))
-        rows = inc.stamp_load(_loads(spark, root, table), kept, mode, loaded_at, touched=touched)
-        s.overwrite_partitions(rows.select("*", event_day()), scoped_name(table, root), ["load_version", DAY])
+    touched = _loads(spark, root, table, days_in(batch))
+    rows = inc.stamp_load(_loads(spark, root, table), batch, mode, loaded_at, touched=touched)
+    store(spark).overwrite_partitions(
+        rows.select("*", event_day()), scoped_name(table, root), ["load_version", DAY]
+    )
 
 
 def load_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -294,7 +304,8 @@ def stamped_load(
     if not (extend and table.store.has(table.name)):
         table.create(_loads(spark, root).select("*", event_day()))
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    add_load(spark, root, STAMPED_HISTORY, update_batch(spark, root, batch_id), mode, loaded_at)
+    with store(spark).scratch(update_batch(spark, root, batch_id)) as batch:
+        add_load(spark, root, STAMPED_HISTORY, batch, mode, loaded_at)
     return _loads(spark, root, STAMPED_HISTORY)
 
 
@@ -313,8 +324,9 @@ def merge_batches_with_history(spark: SparkSession, root: str) -> DataFrame:
     )
     history_table(spark, root, MERGED_HISTORY).create(first)
     batches = batch_ids(spark, root)
-    for b in batches:
-        add_load(spark, root, MERGED_HISTORY, update_batch(spark, root, b), "upsert", dt.datetime.now(dt.timezone.utc))
+    with update_batches(spark, root) as batch:
+        for b in batches:
+            add_load(spark, root, MERGED_HISTORY, batch(b), "upsert", dt.datetime.now(dt.timezone.utc))
     numbers = F.array(*[F.lit(b) for b in batches]).cast("array<bigint>")
     return inc.load_sizes(_loads(spark, root, MERGED_HISTORY)).select(
         "load_version",

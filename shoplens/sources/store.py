@@ -123,10 +123,10 @@ class TableStore:
         return self.spark.read.parquet(self.path(name)).drop(LOAD)
 
     @contextmanager
-    def scratch(self, df: DataFrame) -> Iterator[DataFrame]:
+    def scratch(self, df: DataFrame, by: Sequence[str] = ()) -> Iterator[DataFrame]:
         """``df`` written once, for several reads; the copy is deleted afterwards."""
-        path = f"{self.root}/_scratch/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        path = f"{self.root}/scratch-{uuid.uuid4().hex}"
+        df.write.partitionBy(*by).parquet(path)
         yield self.spark.read.schema(df.schema).parquet(path)
         self.delete_own(path)
 
