@@ -183,23 +183,97 @@ def test_toxicity_is_learnt_from_labels(spark, empty):
     assert toxicity.with_toxicity(empty, labels).count() == 0
 
 
-def test_language_model_scores(spark, docs):
+def test_language_model_scores(spark, docs, empty):
     texts = [prose(i, 50) for i in range(60)]
-    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    training = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    both = training.withColumn("row", F.lit(1)).union(docs.select("doc_id", "text", F.lit(0)))
+    both = both.select("*", F.col("text").alias("copy"), F.lit("old").alias("score"))
     counts = Counter(w.encode() for t in texts for w in t.split()) + Counter({lm.END: 60})
     total, distinct = sum(counts.values()), len(counts)
-    for row in lm.score_texts(docs.select("doc_id", "text", F.col("text").alias("copy")), training).collect():
+    scored = lm.score_texts(both, F.col("row") == 1).collect()
+    assert len(scored) == 60 + len(odd_rows())
+    for row in scored:
         tokens = [*(row["copy"] or "").encode().lower().split(), lm.END]
         base = sum(np.log10((counts[t] + 0.5) / (total + 0.5 * (distinct + 1))) for t in tokens)
         assert row["base_score"] == pytest.approx(base)
         assert (row["n_tokens"], row["n_known"]) == (len(tokens), sum(t in counts for t in tokens))
         assert row["train_tokens"] == total and row["score"] < 0
+    assert lm.score_texts(empty, F.lit(True)).count() == 0
+
+
+def test_language_model_tells_rare_words_apart(spark):
+    common = " ".join(f"c{i}" for i in range(lm.OWN_CELLS)) + " "
+    # Words of each pair occur together; all words of one kind end alike. Made up for the test.
+    pairs = [(f"h{i}head", f"t{i}tail") for i in range(40)]
+    rows = [(True, common * 5)] * 3 + [(True, f"{a} {b}") for a, b in pairs * 4]
+    rows += [(False, f"{a} {pairs[(i + k) % 40][1]}") for i, (a, _) in enumerate(pairs) for k in (0, 7)]
+    scored = lm.score_texts(spark.createDataFrame(rows, "learns boolean, text string").withColumn("copy", F.col("text")), F.col("learns"))
+    score = {r["copy"]: r["score"] for r in scored.where("not learns").collect()}
+    assert all(score[f"{a} {b}"] > score[f"{a} {pairs[(i + 7) % 40][1]}"] + 0.5 for i, (a, b) in enumerate(pairs))
 
 
 def test_cell_probabilities_add_up_to_one():
-    weights = np.random.default_rng(0).normal(size=(lm.BUCKETS + 1, lm.CLASSES + lm.CELLS))
-    classes, cells = lm.cell_probabilities(weights, np.arange(50))
-    assert np.allclose((classes[:, :, None] * cells).sum(axis=(1, 2)), 1)
+    weights = np.random.default_rng(0).normal(size=(1 << 10, lm.MEMBERS)).astype(np.float32)
+    held = lm.Vocabulary([], np.zeros(0), 0, 0, np.arange(lm.CELLS, dtype=float))
+    before = np.array([[5], [9]], np.uint32).repeat(lm.CELLS, axis=1)
+    choices = list(lm.cell_choices(weights, held.prior(), lm.context_keys(before), np.arange(lm.CELLS)))
+    assert np.exp(sum(logs[np.arange(lm.CELLS), chosen] for _, logs, chosen in choices)).sum() == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("distinct", [0, 1, 2, 37])
+def test_word_probabilities_of_a_cell_add_up_to_one(distinct):
+    rng = np.random.default_rng(distinct)
+    taught = rng.zipf(1.5, 500 if distinct else 0) % max(1, distinct) + 10
+    contexts = rng.integers(0, 9, (2, len(taught)))
+    known = np.unique(taught)
+    for context in (3, 4), (77, 3):  # seen in training and partly unseen
+        asked = np.append(known, 5)  # 5 stands for every unknown word
+        before = np.concatenate([contexts, np.repeat([[c] for c in context], len(asked), axis=1)], axis=1).astype(np.uint32)
+        learns = np.arange(len(taught) + len(asked)) < len(taught)
+        scores = lm.word_scores(np.concatenate([taught, asked]).astype(np.uint32), lm.context_keys(before), learns)
+        assert np.exp(scores[~learns]).sum() == pytest.approx(1)
+
+
+def halved(words, counts, taught, asked):
+    """Log probability of ``asked`` (word, context) by the same choices, with plain dictionaries."""
+    total = sum(counts[w] + 0.5 for w in words)
+    ends = np.cumsum([counts[w] + 0.5 for w in words]) / total
+    line = dict(zip(words, [0.0, *ends[:-1]]))
+    result, low, high = np.log(total / (total + 0.5)), 0.0, 1.0
+    while True:
+        inside = [w for w in words if low <= line[w] < high]
+        if len(inside) == 1:
+            return result
+        middle = (low + high) / 2
+        upper = [w for w in inside if line[w] >= middle]
+        if 0 < len(upper) < len(inside):
+            mass = sum(counts[w] + 0.5 for w in upper)
+            odds = np.log(mass / (sum(counts[w] + 0.5 for w in inside) - mass))
+            here = [((("l", c[0]), ("s", c[1]), ("b", c)), w in upper) for w, c in taught if w in inside]
+            seen = Counter(f for features, _ in here for f in features)
+            weights = defaultdict(float)
+            for _ in range(lm.WORD_STEPS):
+                slope = defaultdict(float)
+                for features, up in here:
+                    wrong = up - 1 / (1 + np.exp(-odds - sum(weights[f] for f in features)))
+                    for f in features:
+                        slope[f] += wrong
+                for f in seen:
+                    weights[f] += (slope[f] - lm.PENALTY * weights[f]) / (0.75 * seen[f] + lm.PENALTY)
+            word, (last, skipped) = asked
+            score = odds + weights["l", last] + weights["s", skipped] + weights["b", (last, skipped)]
+            result -= np.log1p(np.exp(-score if word in upper else score))
+        low, high = (middle, high) if line[asked[0]] >= middle else (low, middle)
+
+
+def test_word_scores_match_brute_force():
+    rng = np.random.default_rng(3)
+    words, contexts = rng.integers(10, 16, 60), rng.integers(1, 4, (2, 60))
+    scores = lm.word_scores(words.astype(np.uint32), lm.context_keys(contexts.astype(np.uint32)), np.ones(60, bool))
+    taught = [(int(w), (int(a), int(b))) for w, a, b in zip(words, *contexts)]
+    counts = Counter(w for w, _ in taught)
+    expected = [halved(sorted(counts), counts, taught, asked) for asked in taught]
+    assert scores == pytest.approx(expected, abs=1e-6)
 
 
 def test_spot_signatures(docs, empty):
