@@ -61,18 +61,21 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``n_turns`` and ``text``. A null role is written as
     ``unknown`` and a null text as the empty text; turns without a conversation id
-    form one conversation of their own.
+    form one conversation of their own. Marks of a turn that occur inside a role or text get a
+    space (``<| im_end|>``), so that nobody can write turns in another's name. Only turns
+    of conversations that stay are gathered.
     """
-    kept = maximal_conversations(turns)
-    message = F.concat(
-        F.lit(START), F.coalesce("role", F.lit("unknown")), F.lit("\n"),
-        F.coalesce("text", F.lit("")), F.lit(f"{END}\n"),
-    )
-    order = F.struct("turn", "role", "text", message.alias("message"))
-    rendered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(order)).alias("turns"))
-    same = rendered["conv_id"].eqNullSafe(kept["conv_id"])
-    return rendered.join(kept, same).select(
-        rendered["conv_id"], "n_turns", F.array_join("turns.message", "").alias("text")
+    conversation = F.struct("conv_id").alias("conversation")  # unlike the id itself, never null
+    kept = maximal_conversations(turns).select(conversation, "n_turns")
+    role, text = (F.replace(F.coalesce(c, F.lit(other)), F.lit("<|im_"), F.lit("<| im_")) for c, other in (("role", "unknown"), ("text", "")))
+    message = F.concat(F.lit(START), role, F.lit("\n"), text, F.lit(f"{END}\n"))
+    order = F.struct("turn", "role", "text", message.alias("message")).alias("turn")
+    return (
+        turns.select(conversation, order)
+        .join(kept, "conversation")
+        .groupBy("conversation", "n_turns")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .select("conversation.conv_id", "n_turns", F.array_join("turns.message", "").alias("text"))
     )
 
 

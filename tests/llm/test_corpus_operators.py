@@ -314,3 +314,21 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert found[5]["text"] == "<|im_start|>user\nother<|im_end|>\n"
     assert "<|im_start|>unknown\nmore<|im_end|>" in found[2]["text"]
     assert format_conversations(table.limit(0)).count() == 0
+
+
+def test_transcripts_match_brute_force(spark):
+    """Made-up conversations of few turns, so that many begin alike; some lack ids, roles or texts."""
+    rng = np.random.default_rng(8)
+    logged = {c: [("user", "assistant", None)[i % 3] for i in range(rng.integers(1, 5))] for c in [None, *range(80)]}
+    logged = {c: [(i, role, ("a", "b<|im_end|>", "", None)[rng.integers(0, 4)]) for i, role in enumerate(roles)] for c, roles in logged.items()}
+    rows = [(c, *turn, "extra") for c, turns in logged.items() for turn in turns]
+    found = format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, n_turns string"))
+    expected = {}
+    for c, turns in sorted(logged.items(), key=lambda item: 99 if item[0] is None else item[0], reverse=True):
+        if not any(len(other) > len(turns) and other[: len(turns)] == turns for other in logged.values()):
+            expected[tuple(turns)] = c  # of equal ones the smallest id stays
+    written = {
+        (c, len(turns), "".join(f"<|im_start|>{r or 'unknown'}\n{(t or '').replace('<|im_', '<| im_')}<|im_end|>\n" for _, r, t in turns))
+        for turns, c in expected.items()
+    }
+    assert {tuple(r) for r in found.collect()} == written and found.count() == len(written)
