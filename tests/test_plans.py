@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from compare import as_bag
 from conftest import data_dir
 from shoplens.plans import layers, layout, reports
 
@@ -38,6 +39,12 @@ def test_user_lookup_filter_reaches_the_scan(spark):
     assert "EqualTo(user_id,400000001)" in plan
 
 
+def test_stored_user_lookups_of_two_shops_stay_apart(spark):
+    for root in (data_dir("sf0.001"), data_dir("odd")):
+        plain, stored = (layout.user_lookup(spark, root, source=source) for source in ("silver", "stored"))
+        assert as_bag(stored.collect()) == as_bag(plain.collect())
+
+
 def test_session_funnel_has_no_window_over_a_session(spark):
     plan = executed_plan(reports.sessionized_funnel(spark, data_dir("odd")))
     assert "windowspecdefinition(user_id" in plan  # one row per event key
