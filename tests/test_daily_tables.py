@@ -59,6 +59,25 @@ def test_upsert_leaves_other_days_alone(spark):
     assert as_bag(history.stored_events(spark, "few_days").collect()) == as_bag(BATCH)
 
 
+def test_table_read_before_later_batches_stays_whole(spark, tmp_path):
+    root = str(tmp_path)
+    for table in ("clickstream", "event_updates"):
+        spark.read.parquet(f"{data_dir('odd')}/{table}.parquet").write.parquet(f"{root}/{table}.parquet")
+    early = history.apply_update_batches(spark, root, stop_after=1)
+    expected = as_bag(early.collect())
+    history.apply_update_batches(spark, root)
+    assert as_bag(early.select("*").collect()) == expected
+
+
+def test_batch_writes_only_its_own_rows(spark):
+    """A large table costs an update batch no more than a small one."""
+    create(spark, "large_days", [event(2, p, 1.0) for p in range(100, 400)])
+    for number in (1, 2):
+        history.apply_batch(spark, "large_days", spark.createDataFrame(BATCH, EVENT_SCHEMA), number)
+    assert history.daily_events(spark, "large_days").read().count() == 300 + 2 * len(BATCH)
+    assert history.stored_events(spark, "large_days").count() == 300 + len(BATCH) + 1  # without a time nothing matches
+
+
 @pytest.mark.parametrize("lost", [False, True])
 def test_upsert_stopped_after_staging_is_finished_once(spark, monkeypatch, lost):
     """The next run finishes the change, also when days were deleted but not yet replaced."""
