@@ -24,7 +24,7 @@ from shoplens.functions.columns import cents_to_money, to_cents, utc_date
 from shoplens.operators.cleaning import dedupe_by_key, silver_filter
 from shoplens.operators.incremental import latest_per_key
 from shoplens.plans.common import scoped_name, store
-from shoplens.plans.history import applied_through, apply_batch, daily_events, merge_batch, stored_events
+from shoplens.plans.history import applied_through, apply_batch, daily_events, stored_events
 from shoplens.schema import (
     EVENT_COLUMNS,
     EVENT_FILES_SCHEMA,
@@ -292,9 +292,8 @@ def stream_merge_event_updates(
         max_files_per_trigger,
     )
     run_available(stream, "stream_merge_event_updates", root, handle, stop_after_batch)
-    events = stored_events(spark, table)
     still_open = waiting()
-    return merge_batch(events, arrived(still_open[-1])) if still_open else events
+    return stored_events(spark, table, arrived(still_open[-1]) if still_open else None)
 
 
 __all__ = [
