@@ -12,8 +12,10 @@ from conftest import data_dir
 from shoplens.operators import incremental as inc
 from shoplens.operators import layout as ops
 from shoplens.operators.cleaning import silver_rejects
-from shoplens.plans import history, layers, layout, modeling, text
+from shoplens.plans import history, layers, layout, modeling, reports, text
 from shoplens.plans.common import scoped_name, store
+from shoplens.schema import EVENT_SCHEMA
+from shoplens.sources.store import TableStore
 from shoplens.sources.tables import read_clickstream
 
 
@@ -64,6 +66,11 @@ def test_lookup_cost_counts_covering_files(spark, column):
     assert as_bag(ops.lookup_cost(*tables, column, buckets=8).collect()) == as_bag(expected)
 
 
+def test_clustered_files_can_be_sorted_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(TableStore, "size_bytes", lambda self, name: 1 << 30)
+    assert layout.files_needed(spark, "a_gigabyte") * 256 >= 8 * 1024  # MB that one task holds, and that all rows take
+
+
 def test_lookup_cost_job(spark):
     rows = layout.cluster_lookup_cost(spark, data_dir("odd"))
     assert rows.count() == rows.select("table_name", "key_column", "key_value").distinct().count() > 0
@@ -104,6 +111,33 @@ def test_merged_batches_stay_readable(spark):
     assert versions[-1].state_rows == versions[-1].stored_rows == read_clickstream(spark, root).count()
 
 
+def test_batches_search_only_rows_they_can_update(spark, tmp_path, monkeypatch):
+    """The events and the update are made up for the test."""
+    root, at = str(tmp_path), dt.datetime(2025, 10, 2)
+    events = [(at, "view", p, 1, None, None, 1.0, 7, None) for p in range(50)]
+    spark.createDataFrame(events, EVENT_SCHEMA).write.parquet(f"{root}/clickstream.parquet")
+    update = spark.createDataFrame([(at, "view", 3, 1, None, None, 9.0, 7, None)], EVENT_SCHEMA)
+    stamps = [F.lit(1).alias("update_id"), F.lit(1).alias("batch_id"), F.lit(at).alias("batch_time")]
+    update.select("*", *stamps).write.parquet(f"{root}/event_updates.parquet")
+    spark.read.parquet(f"{data_dir('odd')}/event_loads.parquet").write.parquet(f"{root}/event_loads.parquet")
+    searched, stamp = [], inc.stamp_load
+
+    def spy(*args, touched):
+        searched.append(touched.count())
+        return stamp(*args, touched=touched)
+
+    monkeypatch.setattr(inc, "stamp_load", spy)
+    versions = history.merge_batches_with_history(spark, root).collect()
+    assert searched == [1]
+    assert [(v.stored_rows, v.state_rows) for v in versions] == [(1, 50), (50, 50)]
+
+
+def test_funnel_reads_events_once_and_carts_once(spark):
+    plan = reports.sessionized_funnel(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
+    assert "LessThanOrEqual(event_type,cart)" in plan
+
+
 def test_restated_sales_match_both_tables(spark):
     root = data_dir("odd")
     restated = {(r.event_date, r.event_type): r for r in history.restated_daily_sales(spark, root).collect()}
