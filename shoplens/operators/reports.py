@@ -164,12 +164,13 @@ def conversion_funnel(silver: DataFrame, by: str = "category_code") -> DataFrame
     )
 
 
-def sessionized_funnel(silver: DataFrame) -> DataFrame:
+def sessionized_funnel(silver: DataFrame, carts: DataFrame | None = None) -> DataFrame:
     """Sessions per category that went from view to cart to purchase, each strictly later.
 
     The earliest view, and the earliest cart after it, decide which later steps count.
     Events without a session or time reach no step. Both are found by aggregation, so
-    the events of one session never meet in one task.
+    the events of one session never meet in one task. ``carts`` may give the cart events
+    of ``silver`` where they can be had for less than a second pass over it.
     """
     session = ["user_session", "category_code"]
     timed = F.when(F.col("user_session").isNotNull(), F.col("event_time"))
@@ -177,7 +178,7 @@ def sessionized_funnel(silver: DataFrame) -> DataFrame:
         F.min(F.when(F.col("event_type") == "view", timed)).alias("view"),
         F.max(F.when(F.col("event_type") == "purchase", timed)).alias("purchase"),
     )
-    carts = silver.where("event_type = 'cart'").select(
+    carts = (silver if carts is None else carts).where("event_type = 'cart'").select(
         F.col("user_session").alias("_session"), F.col("category_code").alias("_category"), F.col("event_time").alias("cart")
     )
     after_view = (
@@ -185,19 +186,15 @@ def sessionized_funnel(silver: DataFrame) -> DataFrame:
         & F.col("category_code").eqNullSafe(F.col("_category"))
         & (F.col("cart") > F.col("view"))
     )
-    carted = sessions.join(carts, after_view).groupBy(*session).agg(
-        F.min("cart").alias("cart"), F.first("purchase").alias("purchase")
-    )
-    steps = sessions.select("category_code", "view", F.lit(None).cast("timestamp").alias("cart"), F.lit(False).alias("bought"))
-    steps = steps.unionByName(
-        carted.select("category_code", F.lit(None).cast("timestamp").alias("view"), "cart", (F.col("purchase") > F.col("cart")).alias("bought"))
+    steps = sessions.join(carts, after_view, "left").groupBy(*session).agg(
+        F.first("view").alias("view"), F.min("cart").alias("cart"), F.first("purchase").alias("purchase")
     )
     return (
         steps.groupBy("category_code")
         .agg(
             F.count("view").alias("view_sessions"),
             F.count("cart").alias("cart_sessions"),
-            F.count_if("bought").alias("purchase_sessions"),
+            F.count_if(F.col("purchase") > F.col("cart")).alias("purchase_sessions"),
         )
         .withColumn("conversion_rate", percent_rounded(F.col("purchase_sessions"), F.col("view_sessions")))
         .orderBy(F.col("conversion_rate").desc_nulls_last(), F.col("category_code").asc_nulls_first())

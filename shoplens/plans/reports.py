@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import reports, stats
-from shoplens.operators.cleaning import dedupe_by_key, drop_incomplete, silver_filter
+from shoplens.operators.cleaning import dedupe_by_key, drop_incomplete, silver_filter, silver_layer
 from shoplens.operators.features import (
     event_features as _event_features,
     price_training_set as _price_training_set,
@@ -98,8 +98,13 @@ def purchase_events(spark: SparkSession, root: str, event_type: str = "purchase"
 
 
 def sessionized_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Per category, the sessions that reached view, cart and purchase in that order."""
-    return reports.sessionized_funnel(silver_from_source(spark, root))
+    """Per category, the sessions that reached view, cart and purchase in that order.
+
+    Of the rows of an event key silver keeps the smallest type, so types after 'cart'
+    cannot keep a cart event out and need no comparison with it.
+    """
+    carts = silver_layer(read_clickstream(spark, root).where("event_type <= 'cart'"))
+    return reports.sessionized_funnel(silver_from_source(spark, root), carts)
 
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
