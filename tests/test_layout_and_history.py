@@ -111,15 +111,28 @@ def test_merged_batches_stay_readable(spark):
     assert versions[-1].state_rows == versions[-1].stored_rows == read_clickstream(spark, root).count()
 
 
-def test_batches_search_only_rows_they_can_update(spark, tmp_path, monkeypatch):
-    """The events and the update are made up for the test."""
-    root, at = str(tmp_path), dt.datetime(2025, 10, 2)
+def small_shop(spark, root: str) -> None:
+    """Fifty events and one update, made up for the tests."""
+    at = dt.datetime(2025, 10, 2)
     events = [(at, "view", p, 1, None, None, 1.0, 7, None) for p in range(50)]
     spark.createDataFrame(events, EVENT_SCHEMA).write.parquet(f"{root}/clickstream.parquet")
     update = spark.createDataFrame([(at, "view", 3, 1, None, None, 9.0, 7, None)], EVENT_SCHEMA)
     stamps = [F.lit(1).alias("update_id"), F.lit(1).alias("batch_id"), F.lit(at).alias("batch_time")]
     update.select("*", *stamps).write.parquet(f"{root}/event_updates.parquet")
     spark.read.parquet(f"{data_dir('odd')}/event_loads.parquet").write.parquet(f"{root}/event_loads.parquet")
+
+
+def test_restated_sales_keep_a_table_of_their_own(spark, tmp_path):
+    """Applying update batches at the same time must not change the table that they read."""
+    small_shop(spark, str(tmp_path))
+    row = history.restated_daily_sales(spark, str(tmp_path)).first()
+    assert (row.published_revenue, row.restated_revenue, row.revenue_change) == (50.0, 58.0, 8.0)
+    assert history.applied_through(spark, scoped_name("events_updated", str(tmp_path))) is None
+
+
+def test_batches_search_only_rows_they_can_update(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    small_shop(spark, root)
     searched, stamp = [], inc.stamp_load
 
     def spy(*args, touched):
