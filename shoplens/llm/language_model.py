@@ -11,6 +11,8 @@ averaged between passes. Words within a cell grow with the texts. A cell's words
 the tokens that fall into the cell, so Spark brings these together, and each cell is
 trained and scored in its own group. There the words are halved again and again, so that a
 word's probability is a product of choices between two halves, however many words there are.
+A cell with more tokens than one group can hold is first divided by word into parts, which
+are chosen like classes and cells. So every weight is learnt from all texts that bear on it.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ CELL_BITS = 18
 PASSES, STEP_TOKENS, RATE = 1, 8192, 0.3
 #: Gradient steps for the words of a cell, and the pull of their weights towards zero.
 WORD_STEPS, PENALTY = 2, 1.0
-#: Tokens of a cell that are trained together; a cell with more is dealt to several groups by document.
+#: Tokens of a cell that are trained together; if there are more, cells are divided into parts by word.
 GROUP_TOKENS = 4_000_000
 #: Tokens that one task learns from before it sends its weights, if there are more than the cores can share.
 TASK_TOKENS = 1 << 26
@@ -104,6 +106,47 @@ class Vocabulary:
         return np.log(by_class / by_class.sum()).astype(np.float32), np.log(share / by_class[:, None]).astype(np.float32)
 
 
+def part_of(marks: np.ndarray, depth: int) -> np.ndarray:
+    """Number of each word's part, if every cell is divided ``depth`` times into ``MEMBERS`` parts."""
+    return marks.astype(np.int64) * MEMBERS**depth >> 32
+
+
+def part_depth(held: Vocabulary) -> int:
+    """How often shared cells must be divided so that a part has ``GROUP_TOKENS`` tokens or fewer on average."""
+    depth, most = 0, held.cell_tokens[OWN_CELLS:-1].max()
+    while most > GROUP_TOKENS * MEMBERS**depth:
+        depth += 1
+    return depth
+
+
+def part_prior(counts: DataFrame, held: Vocabulary, depth: int) -> list[np.ndarray]:
+    """For each division of the cells, the log share of each part, whatever the context."""
+    if not depth:
+        return []
+    size = CELLS * MEMBERS**depth
+
+    def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = np.zeros(size, np.int64)
+        for batch in batches:
+            words = batch.column(0)
+            cells = np.array([held.cell(w) for w in words.to_pylist()], np.int64)
+            parts = cells * MEMBERS**depth + part_of(word_marks(words), depth)
+            tokens += np.bincount(parts, batch.column(1).to_numpy(), size).astype(np.int64)
+        found = np.flatnonzero(tokens)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(tokens[found])], ["part", "tokens"])
+
+    share = np.full(size, 0.5)
+    for part, tokens in counts.mapInArrow(by_part, "part long, tokens long").groupBy("part").sum("tokens").collect():
+        share[part] += tokens
+    prior = []
+    for _ in range(depth):
+        share = share.reshape(-1, MEMBERS)
+        whole = share.sum(axis=1)
+        prior.insert(0, np.log(share / whole[:, None]).astype(np.float32))
+        share = whole
+    return prior
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Take the most frequent words to the driver, and totals of all words by cell."""
     level = F.floor(F.log2("n") * 16)
@@ -140,6 +183,11 @@ READ = {
 }
 
 
+def word_marks(words: pa.Array) -> np.ndarray:
+    """A 32-bit hash of each word."""
+    return (word_hashes(words) >> np.uint64(32)).astype(np.uint32)
+
+
 def read_texts(texts: list[bytes], held: Vocabulary) -> Iterator[tuple]:
     """For each text what ``READ`` names: sizes, words whose counts are not held, and its tokens.
 
@@ -152,7 +200,7 @@ def read_texts(texts: list[bytes], held: Vocabulary) -> Iterator[tuple]:
         words = distinct.to_pylist()
         index = np.array([held.index.get(w, -1) for w in words])[numbers]
         cells = np.array([held.cell(w) for w in words], np.uint8)[numbers]
-        marks = (word_hashes(distinct) >> np.uint64(32)).astype(np.uint32)[numbers]
+        marks = word_marks(distinct)[numbers]
         at = 0
         for tokens in split:
             own = slice(at, at := at + len(tokens))
@@ -194,32 +242,56 @@ def cell_choices(weights: np.ndarray, prior: tuple, keys: np.ndarray, cells: np.
         yield rows, log_softmax(sum(weights.take(r, axis=0) for r in rows) + start), chosen
 
 
-def cell_scores(weights: np.ndarray, prior: tuple, marks: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Log probability of each token's cell after its context."""
-    keys, scores = context_keys(words_before(marks)), np.zeros(len(cells))
+def in_shared_cell(cells: np.ndarray) -> np.ndarray:
+    """Numbers of the tokens whose cell has several words."""
+    return np.flatnonzero((cells >= OWN_CELLS) & (cells < CELLS - 1))
+
+
+def part_choices(weights: np.ndarray, prior: tuple, keys: np.ndarray, marks: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
+    """The choices that lead from tokens' cells to their words' parts, in the form of :func:`cell_choices`."""
+    bits, node = len(weights).bit_length() - 1, cells.astype(np.int64)
+    for depth, start in enumerate(prior[2:], 1):
+        chosen = part_of(marks, depth) % MEMBERS
+        rows = feature_rows(keys, node + (depth << 40), bits)
+        yield rows, log_softmax(sum(weights.take(r, axis=0) for r in rows) + start[node]), chosen
+        node = node * MEMBERS + chosen
+
+
+def token_choices(weights: np.ndarray, prior: tuple, marks: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
+    """Every choice that leads to the group of a word, for a few tokens at a time, after the tokens' numbers."""
+    before = words_before(marks)
     for at in range(0, len(cells), STEP_TOKENS):
         some = slice(at, at + STEP_TOKENS)
-        for _, logs, chosen in cell_choices(weights, prior, keys[:, some], cells[some]):
-            scores[some] += logs[np.arange(len(chosen)), chosen]
+        keys = context_keys(before[:, some])
+        for choice in cell_choices(weights, prior, keys, cells[some]):
+            yield some, *choice
+        shared = in_shared_cell(cells[some])
+        if len(shared):
+            for choice in part_choices(weights, prior, keys[:, shared], marks[some][shared], cells[some][shared]):
+                yield at + shared, *choice
+
+
+def cell_scores(weights: np.ndarray, prior: tuple, marks: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Log probability of each token's cell, and of the word's part in it, after its context."""
+    scores = np.zeros(len(cells))
+    for some, _, logs, chosen in token_choices(weights, prior, marks, cells):
+        scores[some] += logs[np.arange(len(chosen)), chosen]
     return scores
 
 
 def climb(weights: np.ndarray, squares: np.ndarray, prior: tuple, marks: np.ndarray, cells: np.ndarray) -> None:
     """Move the weights along the gradient of some texts' log probability, a step at a time."""
-    keys = context_keys(words_before(marks))
-    for at in range(0, len(cells), STEP_TOKENS):
-        some = slice(at, at + STEP_TOKENS)
-        for rows, logs, chosen in cell_choices(weights, prior, keys[:, some], cells[some]):
-            wrong = -np.exp(logs)
-            wrong[np.arange(len(chosen)), chosen] += 1
-            flat = rows.ravel()
-            order = np.argsort(flat)
-            flat = flat[order]
-            first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-            moved = flat[first]
-            slope = np.add.reduceat(wrong.take(order % len(chosen), axis=0), first)
-            squares[moved] += np.einsum("ij,ij->i", slope, slope)
-            weights[moved] += RATE * slope / np.sqrt(squares[moved] + 1e-12)[:, None]
+    for _, rows, logs, chosen in token_choices(weights, prior, marks, cells):
+        wrong = -np.exp(logs)
+        wrong[np.arange(len(chosen)), chosen] += 1
+        flat = rows.ravel()
+        order = np.argsort(flat)
+        flat = flat[order]
+        first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+        moved = flat[first]
+        slope = np.add.reduceat(wrong.take(order % len(chosen), axis=0), first)
+        squares[moved] += np.einsum("ij,ij->i", slope, slope)
+        weights[moved] += RATE * slope / np.sqrt(squares[moved] + 1e-12)[:, None]
 
 
 def whole_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -319,10 +391,11 @@ def halving_scores(rows: np.ndarray, odds: np.ndarray, upper: np.ndarray, learns
     return -np.log(1 + np.exp(np.where(upper, -score, score)))
 
 
-def score_words(tokens: DataFrame, groups: int) -> DataFrame:
-    """``row`` and ``part``: the log probability of its words within their shared cells.
+def score_words(tokens: DataFrame, depth: int) -> DataFrame:
+    """``row`` and ``part``: the log probability of its words within their parts of shared cells.
 
-    ``tokens`` has ``row``, ``learns``, ``marks`` and ``cells``. Each cell is dealt to ``groups`` groups by row.
+    ``tokens`` has ``row``, ``learns``, ``marks`` and ``cells``. Each cell is divided ``depth`` times
+    by word, and a part has all tokens of its words.
     """
     kinds = {"word": np.uint32, "last": np.uint32, "skipped": np.uint32, "row": np.int64, "learns": np.bool_, "length": np.int32}
 
@@ -332,8 +405,8 @@ def score_words(tokens: DataFrame, groups: int) -> DataFrame:
             sizes = [len(c) for c in batch.column("cells").to_pylist()]
             row, learns = batch.column("row").to_numpy(), batch.column("learns").to_numpy(zero_copy_only=False)
             text = np.repeat(np.arange(len(row)), sizes)
-            shared = np.flatnonzero((cells >= OWN_CELLS) & (cells < CELLS - 1))
-            group = cells[shared].astype(np.int64) * groups + row[text[shared]] % groups
+            shared = in_shared_cell(cells)
+            group = cells[shared].astype(np.int64) * MEMBERS**depth + part_of(marks[shared], depth)
             order = np.argsort(group, kind="stable")
             group, shared = group[order], shared[order]
             # Tokens of one text follow each other in a group, so its row is sent once with their number.
@@ -387,7 +460,8 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     row = F.monotonically_increasing_id().alias("row")  # fixed by storing the table
     seen = stored(docs.select(kept.alias("kept"), row, learns.alias("learns"), read(plain).alias("read")).select("kept", "row", "learns", "read.*"), "texts-read")
 
-    prior = held.prior()
+    depth = part_depth(held)
+    prior = (*held.prior(), *part_prior(counts, held, depth))
     weights = spark.sparkContext.broadcast(train_cells(seen.where("learns").select("marks", "cells"), prior, held.tokens))
 
     def score_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -398,10 +472,9 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
                 parts = np.add.reduceat(scores, np.cumsum([0, *sizes[:-1]]))
                 yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(parts)], ["row", "part"])
 
-    groups = 1 + int(held.cell_tokens[OWN_CELLS:-1].max() // GROUP_TOKENS)
     nothing = [F.lit(0).alias("known"), F.lit(0.0).alias("more")]
     in_cells = seen.select("row", "marks", "cells").mapInArrow(score_cells, "row long, part double").select("row", "part", *nothing)
-    in_words = score_words(seen.select("row", "learns", "marks", "cells"), groups).select("row", "part", *nothing)
+    in_words = score_words(seen.select("row", "learns", "marks", "cells"), depth).select("row", "part", *nothing)
     rare = seen.select("row", F.explode("rare").alias("word")).join(counts, "word").select(
         "row", F.lit(0.0).alias("part"), F.lit(1).alias("known"), (F.log10(F.col("n") + 0.5) - F.log10(F.lit(0.5))).alias("more")
     )

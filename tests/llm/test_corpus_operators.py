@@ -212,6 +212,28 @@ def test_language_model_tells_rare_words_apart(spark):
     assert all(score[f"{a} {b}"] > score[f"{a} {pairs[(i + 7) % 40][1]}"] + 0.5 for i, (a, b) in enumerate(pairs))
 
 
+def test_words_of_large_cells_learn_from_all_texts(spark, monkeypatch):
+    # Made-up words that share a cell; each occurs in one training text.
+    rows = [(True, " ".join(f"c{i}" for i in range(lm.OWN_CELLS)) + " " + "c0 " * 5)] * 3
+    rows += [(learns, f"a{i}ing") for i in range(200) for learns in (True, False)] + [(False, f"b{i}ing") for i in range(50)]
+    texts = spark.createDataFrame(rows, "learns boolean, text string").withColumn("copy", F.col("text"))
+    monkeypatch.setattr(lm, "GROUP_TOKENS", 8)
+    score = {r["copy"]: r["score"] for r in lm.score_texts(texts, F.col("learns")).where("not learns").collect()}
+    assert min(score[f"a{i}ing"] for i in range(200)) > max(score[f"b{i}ing"] for i in range(50))
+
+
+def test_part_probabilities_add_up_to_one(spark):
+    words = [f"w{i}".encode() for i in range(500)]
+    held = lm.Vocabulary([], np.zeros(0), 0, 0, np.zeros(lm.CELLS))
+    counts = spark.createDataFrame([(bytearray(w), i + 1) for i, w in enumerate(words)], "word binary, n long")
+    prior = (*held.prior(), *lm.part_prior(counts, held, 2))
+    weights = np.random.default_rng(0).normal(size=(1 << 10, lm.MEMBERS)).astype(np.float32)
+    marks = (np.arange(256, dtype=np.uint32) << np.uint32(24)) + np.uint32(7)  # one word for each part of a cell
+    keys = lm.context_keys(np.array([[5], [9]], np.uint32).repeat(256, axis=1))
+    choices = lm.part_choices(weights, prior, keys, marks, np.full(256, lm.OWN_CELLS + 3, np.uint8))
+    assert np.exp(sum(logs[np.arange(256), chosen] for _, logs, chosen in choices)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_cell_probabilities_add_up_to_one():
     weights = np.random.default_rng(0).normal(size=(1 << 10, lm.MEMBERS)).astype(np.float32)
     held = lm.Vocabulary([], np.zeros(0), 0, 0, np.arange(lm.CELLS, dtype=float))
