@@ -2,9 +2,10 @@
 
 The dimension is not unique on ``product_id`` (a product seen with two
 brands, or a brand and null, has two rows), so joins fan out. The dimension
-grows with the catalogue, so no broadcast is forced: adaptive execution
-broadcasts it only when its measured size is below the runtime threshold and
-otherwise plans a sort-merge join whose hot product partitions it splits.
+grows with the catalogue, so no broadcast is forced: both sides are dealt out by
+product, and a task keeps its part of the dimension as a hash table while the events
+stream past it unsorted. Its memory follows the catalogue, not the events, and adaptive
+execution splits the partitions of hot products.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def events_with_products(events: DataFrame, how: str = "inner") -> DataFrame:
     """Events joined on product_id to the dimension, brand as ``product_brand``."""
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    dim = _dimension_side(events)
+    dim = _dimension_side(events).hint("shuffle_hash")
     joined = events.join(
         dim, on=events["product_id"] == dim["_dim_product_id"], how=how
     )

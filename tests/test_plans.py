@@ -49,3 +49,12 @@ def test_session_funnel_has_no_window_over_a_session(spark):
     plan = executed_plan(reports.sessionized_funnel(spark, data_dir("odd")))
     assert "windowspecdefinition(user_id" in plan  # one row per event key
     assert "windowspecdefinition(user_session" not in plan
+
+
+def test_product_joins_do_not_sort_the_events(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large catalogue
+    try:
+        plans = [executed_plan(job(spark, data_dir("odd"))) for job in (reports.events_with_products_inner,)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert all("ShuffledHashJoin" in plan and "Sort" not in plan for plan in plans)
