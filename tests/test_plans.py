@@ -54,7 +54,7 @@ def test_session_funnel_has_no_window_over_a_session(spark):
 def test_product_joins_do_not_sort_the_events(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large catalogue
     try:
-        plans = [executed_plan(job(spark, data_dir("odd"))) for job in (reports.events_with_products_inner,)]
+        plans = [executed_plan(job(spark, data_dir("odd"))) for job in (reports.events_with_products_inner, reports.events_with_products_left)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert all("ShuffledHashJoin" in plan and "Sort" not in plan for plan in plans)
