@@ -15,7 +15,7 @@ from shoplens.operators.cleaning import silver_rejects
 from shoplens.plans import history, layers, layout, modeling, reports, text
 from shoplens.plans.common import scoped_name, store
 from shoplens.schema import EVENT_SCHEMA
-from shoplens.sources.store import TableStore
+from shoplens.sources.store import CHANGE, ChangedTable, TableStore
 from shoplens.sources.tables import read_clickstream
 
 
@@ -173,6 +173,38 @@ def test_update_batches_resume_after_a_stop(spark, tmp_path):
     assert_same_rows(history.apply_update_batches(spark, root), data_dir("odd"), history.ALL_UPDATE_BATCHES_SQL)
 
 
+def test_waiting_batches_are_staged_together_and_stored_one_by_one(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    small_shop(spark, root)
+    number = F.explode(F.array(*[F.lit(b) for b in (2, 3, 4)]))
+    updates = spark.read.parquet(f"{root}/event_updates.parquet").withColumn("batch_id", number)
+    updates = updates.withColumn("update_id", F.col("batch_id")).withColumn("price", F.col("batch_id") * 10.0)
+    updates.write.mode("append").parquet(f"{root}/event_updates.parquet")
+    staged, placed = [], []
+    stage, place = ChangedTable.replace_partitions, TableStore.overwrite_partitions
+
+    def spy(self, number, rows):
+        staged.append(number)
+        stage(self, number, rows)
+
+    def stop_at_third(self, df, name, by):
+        placed.append(name)
+        if len(placed) == 3:
+            raise InterruptedError
+        place(self, df, name, by)
+
+    monkeypatch.setattr(ChangedTable, "replace_partitions", spy)
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "overwrite_partitions", stop_at_third)
+        with pytest.raises(InterruptedError):
+            history.apply_update_batches(spark, root)
+    table = history.daily_events(spark, scoped_name("events_updated", root))
+    assert [r[CHANGE] for r in table.read().select(CHANGE).distinct().orderBy(CHANGE).collect()] == [0, 1, 2]
+    prices = [r.price for r in history.apply_update_batches(spark, root).orderBy("price").collect()]
+    assert prices == [1.0] * 49 + [40.0]
+    assert staged == [4]
+
+
 def test_recorded_runs_reach_the_leaderboard(spark):
     root = data_dir("odd")
     modeling.revenue_model_comparison(spark, root).collect()
