@@ -205,6 +205,12 @@ def test_waiting_batches_are_staged_together_and_stored_one_by_one(spark, tmp_pa
     assert staged == [4]
 
 
+def test_restated_sales_read_only_the_columns_they_need(spark, tmp_path):
+    small_shop(spark, str(tmp_path))
+    plan = history.restated_daily_sales(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "price" in plan and "user_session" not in plan
+
+
 def test_recorded_runs_reach_the_leaderboard(spark):
     root = data_dir("odd")
     modeling.revenue_model_comparison(spark, root).collect()
