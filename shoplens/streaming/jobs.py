@@ -158,14 +158,14 @@ def _new_silver_rows(batch: DataFrame, silver: BatchedTable, batch_id: int) -> D
 
     Only the days in the micro-batch can hold its keys, so only these are read.
     """
-    rows = batch.filter(silver_filter(batch))
+    rows = batch.filter(silver_filter(batch)).select(*silver.columns, *ORDER)
     first = dedupe_by_key(rows, EVENT_KEY, _order(rows))
     seen_keys = silver.read(below=batch_id, days=days_in(rows)).select(*[F.col(k).alias(f"_s_{k}") for k in EVENT_KEY])
     cond = None
     for k in EVENT_KEY:
         c = first[k].eqNullSafe(seen_keys[f"_s_{k}"])
         cond = c if cond is None else cond & c
-    return first.join(seen_keys, on=cond, how="left_anti").select(*EVENT_COLUMNS)
+    return first.join(seen_keys, on=cond, how="left_anti").select(*silver.columns)
 
 
 def stream_build_silver(
@@ -190,6 +190,8 @@ def stream_build_silver(
 
 
 # -- clickstream -> silver -> daily sales -----------------------------------------------
+#: What daily sales need of a silver row; the rest, most of its size, is neither shuffled nor stored.
+SALES_ROWS = T.StructType([EVENT_SCHEMA[c] for c in (*EVENT_KEY, "event_type", "price")])
 DELTA_SCHEMA = T.StructType(
     [
         T.StructField("event_date", T.DateType()),
@@ -214,7 +216,7 @@ def stream_daily_sales(
     type and batch), rewritten as a new snapshot after every batch.
     """
     base = output_path(spark, scoped_name("stream_daily_sales", root))
-    silver = BatchedTable(spark, f"{base}/silver", EVENT_SCHEMA, by_day=True)
+    silver = BatchedTable(spark, f"{base}/silver", SALES_ROWS, by_day=True)
     deltas = BatchedTable(spark, f"{base}/deltas", DELTA_SCHEMA)
     s = store(spark)
     gold_table = scoped_name("stream_gold_daily_sales", root)

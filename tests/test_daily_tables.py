@@ -14,7 +14,8 @@ from conftest import data_dir
 from shoplens.operators.cleaning import silver_layer
 from shoplens.plans import history, layers
 from shoplens.plans.common import scoped_name, store
-from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from shoplens.schema import EVENT_COLUMNS, EVENT_KEY, EVENT_SCHEMA
+from shoplens.session import output_path
 from shoplens.sources.store import DAY, TableStore, days_in, event_day
 from shoplens.sources.tables import read_clickstream
 from shoplens.streaming import jobs
@@ -149,6 +150,14 @@ def test_streamed_sales_count_the_first_row_of_each_key(spark, tmp_path):
     ])
 
 
+def test_streamed_sales_store_only_what_they_count(spark, tmp_path):
+    rows = [event(1, 1, 2.0), event(2, 2, 3.0)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(str(tmp_path / "clickstream.parquet"))
+    assert jobs.stream_daily_sales(spark, str(tmp_path)).count() == 2
+    kept = spark.read.parquet(output_path(spark, scoped_name("stream_daily_sales", str(tmp_path)), "silver"))
+    assert {*kept.columns} == {*EVENT_KEY, "event_type", "price", "_batch", DAY}
+
+
 def test_streamed_files_parse_like_stored_ones(spark):
     root = data_dir("odd")
     streamed = jobs.stream_ingest_event_files(spark, root)
