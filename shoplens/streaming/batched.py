@@ -27,9 +27,11 @@ class BatchedTable:
         parts = [T.StructField(BATCH, T.LongType()), T.StructField(DAY, T.StringType())]
         self.schema = T.StructType([*schema.fields, *parts[: len(self.by)]])
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, gathered: bool = False) -> None:
+        """Store the rows of a batch; those ``gathered`` by day already are not shuffled again."""
         rows = df.select(*self.columns, F.lit(batch_id).cast("long").alias(BATCH), *[event_day()][: len(self.by) - 1])
-        rows = rows.hint("rebalance", *[F.col(c) for c in self.by])
+        if not gathered:
+            rows = rows.hint("rebalance", *[F.col(c) for c in self.by])
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.by).parquet(self.path)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import cents_to_money, to_cents, utc_date
-from shoplens.operators.cleaning import dedupe_by_key, silver_filter
+from shoplens.operators.cleaning import dedupe_in_ranges, silver_filter
 from shoplens.operators.incremental import latest_per_key
 from shoplens.plans.common import scoped_name, store
 from shoplens.plans.history import applied_through, apply_batch, daily_events, stored_events
@@ -34,7 +34,7 @@ from shoplens.schema import (
 )
 from shoplens.session import checkpoint_path, output_path, output_root
 from shoplens.sources.csv_lines import parse_event_lines
-from shoplens.sources.store import days_in, event_day
+from shoplens.sources.store import DAY, days_in, event_day
 from shoplens.sources.tables import read_clickstream
 from shoplens.streaming.batched import BatchedTable
 
@@ -154,18 +154,16 @@ def stream_ingest_event_files(
 
 # -- clickstream -> silver (first row per key in stream order) ---------------------------
 def _new_silver_rows(batch: DataFrame, silver: BatchedTable, batch_id: int) -> DataFrame:
-    """Rows of this micro-batch that start a new event key, first in stream order.
+    """Rows of this micro-batch that start a new event key, first in stream order, gathered by day.
 
-    Only the days in the micro-batch can hold its keys, so only these are read.
+    Only the days in the micro-batch can hold its keys, so only these are read. Keys seen
+    before have no place in the stream order and come first, so they hold back their repeats.
     """
     rows = batch.filter(silver_filter(batch)).select(*silver.columns, *ORDER)
-    first = dedupe_by_key(rows, EVENT_KEY, _order(rows))
-    seen_keys = silver.read(below=batch_id, days=days_in(rows)).select(*[F.col(k).alias(f"_s_{k}") for k in EVENT_KEY])
-    cond = None
-    for k in EVENT_KEY:
-        c = first[k].eqNullSafe(seen_keys[f"_s_{k}"])
-        cond = c if cond is None else cond & c
-    return first.join(seen_keys, on=cond, how="left_anti").select(*silver.columns)
+    seen_keys = silver.read(below=batch_id, days=days_in(rows)).select(*EVENT_KEY)
+    both = rows.unionByName(seen_keys, allowMissingColumns=True).select("*", event_day())
+    first = dedupe_in_ranges(both, DAY, EVENT_KEY, _order(rows))
+    return first.filter(F.col("_row").isNotNull()).select(*silver.columns)
 
 
 def stream_build_silver(
@@ -180,7 +178,7 @@ def stream_build_silver(
     silver = BatchedTable(spark, f"{base}/silver", EVENT_SCHEMA, by_day=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        silver.write(_new_silver_rows(batch, silver, batch_id), batch_id)
+        silver.write(_new_silver_rows(batch, silver, batch_id), batch_id, gathered=True)
 
     stream = read_stream(
         spark, source or source_glob(root, "clickstream"), EVENT_SCHEMA, max_files_per_trigger
@@ -228,7 +226,7 @@ def stream_daily_sales(
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        silver.write(_new_silver_rows(batch, silver, batch_id), batch_id)
+        silver.write(_new_silver_rows(batch, silver, batch_id), batch_id, gathered=True)
         delta = silver.read_batch(batch_id).groupBy(
             utc_date("event_time").alias("event_date"), F.col("event_type")
         ).agg(F.count(F.lit(1)).alias("events"), F.sum(to_cents("price")).alias("cents"))

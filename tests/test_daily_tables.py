@@ -7,6 +7,7 @@ import shutil
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compare import as_bag
@@ -19,6 +20,7 @@ from shoplens.session import output_path
 from shoplens.sources.store import DAY, TableStore, days_in, event_day
 from shoplens.sources.tables import read_clickstream
 from shoplens.streaming import jobs
+from shoplens.streaming.batched import BatchedTable
 
 
 def event(day: int, product: int, price: float, kind: str = "view") -> tuple:
@@ -137,6 +139,23 @@ def test_silver_merge_covers_old_and_new_events(spark):
     assert files_by_day(spark, table) == files
 
 
+def test_streamed_silver_is_shuffled_once(spark, tmp_path):
+    silver = BatchedTable(spark, f"{tmp_path}/silver", EVENT_SCHEMA, by_day=True)
+
+    def new_rows(batch_id: int, *events: tuple) -> DataFrame:
+        rows = spark.createDataFrame(events, EVENT_SCHEMA).coalesce(1)
+        arrived = rows.select("*", F.current_timestamp().alias("_arrived"), F.lit("a").alias("_file"), F.monotonically_increasing_id().alias("_row"))
+        return jobs._new_silver_rows(arrived, silver, batch_id)
+
+    first = new_rows(0, event(1, 1, 5.0, "view"), event(1, 1, 4.0, "cart"), event(0, 2, 3.0))
+    silver.write(first, 0, gathered=True)
+    second = new_rows(1, event(1, 1, 3.0, "buy"), event(0, 2, 2.0), event(1, 3, 2.0))
+    for rows in (first, second):
+        assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    silver.write(second, 1, gathered=True)
+    assert as_bag(silver.read().collect()) == as_bag([event(1, 1, 5.0, "view"), event(0, 2, 3.0), event(1, 3, 2.0)])
+
+
 def test_streamed_sales_count_the_first_row_of_each_key(spark, tmp_path):
     source = str(tmp_path / "clickstream.parquet")
     first = [event(1, 1, 2.0), event(1, 1, 7.0), event(2, 2, 3.0, "purchase"), event(3, 3, -1.0), event(0, 4, 5.0)]
