@@ -139,6 +139,31 @@ def test_silver_merge_covers_old_and_new_events(spark):
     assert files_by_day(spark, table) == files
 
 
+def test_silver_merge_moves_only_new_events(spark, tmp_path):
+    """Made-up events: of rows with one key the smaller type stays, wherever it came from."""
+    root = str(tmp_path)
+    old = [event(1, 1, 5.0, "view"), event(2, 2, 5.0, "cart"), event(0, 3, 5.0, "view"), event(4, 4, 5.0)]
+    spark.createDataFrame([*old, old[0]], EVENT_SCHEMA).write.parquet(f"{root}/clickstream.parquet")
+
+    def line(at: str, kind: str, product: int) -> str:
+        return f"{at},{kind},{product},1,,,6.0,7,"
+
+    def arrive(name: str, *lines: str) -> None:
+        rows = [(name, i, text) for i, text in enumerate(lines, 2)]  # line 1 is the header
+        spark.createDataFrame(rows, "file_name string, line_no long, line string").write.mode("append").parquet(f"{root}/event_files.parquet")
+
+    def merged() -> DataFrame:
+        return history.incremental_silver_merge(spark, root)
+
+    arrive("a.csv", line("2025-10-01 12:00:00 UTC", "cart", 1), line("2025-10-02 12:00:00 UTC", "view", 2), line("2025-10-05 12:00:00 UTC", "view", 5))
+    expected = [event(1, 1, 6.0, "cart"), *old[1:], event(5, 5, 6.0)]
+    assert as_bag(merged().collect()) == as_bag(expected)
+    assert "Exchange hashpartitioning" not in merged()._jdf.queryExecution().executedPlan().toString()
+    arrive("b.csv", line("2025-10-05 12:00:00 UTC", "cart", 5), line("2025-10-04 12:00:00 UTC", "buy", 4))
+    expected = [event(1, 1, 6.0, "cart"), *old[1:3], event(4, 4, 6.0, "buy"), event(5, 5, 6.0, "cart")]
+    assert as_bag(merged().collect()) == as_bag(expected)
+
+
 def test_streamed_silver_is_shuffled_once(spark, tmp_path):
     silver = BatchedTable(spark, f"{tmp_path}/silver", EVENT_SCHEMA, by_day=True)
 
