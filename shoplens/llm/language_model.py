@@ -45,6 +45,8 @@ WORD_STEPS, PENALTY = 2, 1.0
 GROUP_TOKENS = 4_000_000
 #: Tokens that one task learns from before it sends its weights, if there are more than the cores can share.
 TASK_TOKENS = 1 << 26
+#: Tokens, at most about so many unless one text has more, whose groups or cell scores a task works out at a time.
+DEALT_TOKENS = 1 << 18
 #: Parts in which the moved weights travel.
 PARTS = 32
 #: Most frequent words, at most so many, whose counts every task holds; those of rarer words are joined.
@@ -300,6 +302,13 @@ def whole_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(marks, np.uint32), np.frombuffer(cells, np.uint8)
 
 
+def few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with at most about ``DEALT_TOKENS`` tokens at a time, as work on tokens takes far more room than texts."""
+    for batch in batches:
+        for start, end in slices(batch.column("cells").to_pylist(), DEALT_TOKENS):
+            yield batch.slice(start, end - start)
+
+
 def average_moves(moves: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Average the moves of each row of weights over the tasks that moved it."""
     total, tasks = 0.0, 0
@@ -400,7 +409,7 @@ def score_words(tokens: DataFrame, depth: int) -> DataFrame:
     kinds = {"word": np.uint32, "last": np.uint32, "skipped": np.uint32, "row": np.int64, "learns": np.bool_, "length": np.int32}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_texts(batches):
             marks, cells = whole_texts(batch)
             sizes = [len(c) for c in batch.column("cells").to_pylist()]
             row, learns = batch.column("row").to_numpy(), batch.column("learns").to_numpy(zero_copy_only=False)
@@ -465,12 +474,11 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     weights = spark.sparkContext.broadcast(train_cells(seen.where("learns").select("marks", "cells"), prior, held.tokens))
 
     def score_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_texts(batches):
             sizes = [len(c) for c in batch.column("cells").to_pylist()]
-            if sizes:
-                scores = cell_scores(weights.value, prior, *whole_texts(batch))
-                parts = np.add.reduceat(scores, np.cumsum([0, *sizes[:-1]]))
-                yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(parts)], ["row", "part"])
+            scores = cell_scores(weights.value, prior, *whole_texts(batch))
+            parts = np.add.reduceat(scores, np.cumsum([0, *sizes[:-1]]))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(parts)], ["row", "part"])
 
     nothing = [F.lit(0).alias("known"), F.lit(0.0).alias("more")]
     in_cells = seen.select("row", "marks", "cells").mapInArrow(score_cells, "row long, part double").select("row", "part", *nothing)

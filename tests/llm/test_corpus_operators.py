@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -212,6 +213,14 @@ def test_language_model_tells_rare_words_apart(spark):
     assert all(score[f"{a} {b}"] > score[f"{a} {pairs[(i + 7) % 40][1]}"] + 0.5 for i, (a, b) in enumerate(pairs))
 
 
+def test_few_texts_are_scored_at_a_time():
+    sizes = [lm.DEALT_TOKENS // 2, 1, 5, 2 * lm.DEALT_TOKENS, *[lm.DEALT_TOKENS // 4] * 9]
+    batch = pa.record_batch({"row": range(len(sizes)), "cells": [bytes(n) for n in sizes]})
+    parts = list(lm.few_texts([batch, batch.slice(0, 0)]))
+    assert [row for part in parts for row in part.column("row").to_pylist()] == list(range(len(sizes)))
+    assert all(part.num_rows == 1 or sum(map(len, part.column("cells").to_pylist())) <= lm.DEALT_TOKENS for part in parts)
+
+
 def test_words_of_large_cells_learn_from_all_texts(spark, monkeypatch):
     # Made-up words that share a cell; each occurs in one training text.
     rows = [(True, " ".join(f"c{i}" for i in range(lm.OWN_CELLS)) + " " + "c0 " * 5)] * 3
